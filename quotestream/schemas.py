@@ -40,3 +40,5 @@ TABLES = {
     "watchlist_lines": WATCHLIST_LINES,
     "stored_stats": STORED_STATS,
 }
+
+MESSAGES_COLUMNS = ["key", "value", "ts", "partition", "offset"]

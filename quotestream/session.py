@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -42,9 +43,44 @@ def build_session(app_name: str = "quotestream", master: str | None = None,
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC, which every quote time is in."""
+    """Pin the session time zone to UTC, which every quote time is in.
+
+    Also makes sure the executors can import this package, which the page
+    scraper and the console printer run on.
+    """
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    ship_package(spark)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the executors' Python path, once per context.
+
+    A zip of the package is built under the checkpoint folder and added with
+    ``addPyFile``; an installation on the executors works without it.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    _SHIPPED.add(app)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = local_path(scratch_path(spark, "pyfiles"))
+    if "://" in target:
+        return
+    os.makedirs(target, exist_ok=True)
+    archive = os.path.join(target, "quotestream.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        root = os.path.dirname(pkg_dir)
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(archive)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
