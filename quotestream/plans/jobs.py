@@ -126,3 +126,89 @@ def watermarked_window_stats(spark: SparkSession, tables_dir: str,
                              delay_seconds: int = 30) -> DataFrame:
     """Append-mode window results with a watermark delay of 30 seconds."""
     return _watermarked(spark, tables_dir, delay_seconds)
+
+
+def _watched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from quotestream.operators.watchlist import normalize_watchlist
+    return normalize_watchlist(read_table(spark, tables_dir, "watchlist_lines"))
+
+
+def fetch_pages(spark: SparkSession, tables_dir: str, partitions: int = 8) -> DataFrame:
+    """One live HTTP fetch of every distinct watched symbol's quote page."""
+    from quotestream.operators.watchlist import DEFAULT_BASE_URL
+    from quotestream.sources.http import fetch_pages as fetch
+    requests = _watched(spark, tables_dir).select("symbol").distinct().select(
+        "symbol", F.concat(F.lit(DEFAULT_BASE_URL), F.col("symbol")).alias("url"))
+    pages = fetch(requests, partitions=partitions)
+    out = scratch_path(spark, "pages")
+    pages.write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _run_rounds(spark, rounds_df, symbols, fetcher, records, failures, checkpoint, n):
+    from quotestream.streaming import ingest as ing
+    for _ in range(n):
+        query = ing.run_ingest(rounds_df, symbols, fetcher, records, failures, checkpoint,
+                               trigger={"availableNow": True})
+        query.awaitTermination()
+
+
+def _published(spark: SparkSession, records: str) -> DataFrame:
+    return spark.read.schema(
+        "key STRING, value STRING, ts TIMESTAMP, tick BIGINT, batch_id BIGINT"
+    ).parquet(records)
+
+
+def ingest_stream(spark: SparkSession, tables_dir: str, rounds: int = 2,
+                  period_seconds: int = 10) -> DataFrame:
+    """The producer polling live: ``rounds`` rounds, then the records published."""
+    import datetime as dt
+    from quotestream.streaming import ingest as ing
+    records, failures = scratch_path(spark, "records"), scratch_path(spark, "failures")
+    start = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    _run_rounds(spark, ing.rounds_source(spark, start, period_seconds),
+                _watched(spark, tables_dir), ing.live_fetcher(partitions=8),
+                records, failures, scratch_path(spark, "checkpoint"), rounds)
+    published = _published(spark, records).select(
+        "tick", "key", "value", "ts", F.lit(None).cast("string").alias("error"))
+    failed = spark.read.schema(
+        "tick BIGINT, symbol STRING, fetched_at TIMESTAMP, error STRING, batch_id BIGINT"
+    ).parquet(failures).select("tick", F.col("symbol").alias("key"),
+                               F.lit(None).cast("string").alias("value"),
+                               F.col("fetched_at").alias("ts"), "error")
+    return published.unionByName(failed)
+
+
+def ingest_restart(spark: SparkSession, tables_dir: str, period_seconds: int = 86400,
+                   stop_after: int = 2) -> DataFrame:
+    """The producer replaying archived fetches, stopped and restarted midway.
+
+    Rounds are ``period_seconds`` long from the first archived fetch.  After
+    ``stop_after`` rounds the job stops; a new start from the same checkpoint
+    runs the remaining rounds.  The result is every record published, which
+    holds each successful fetch of a watched symbol exactly once.
+    """
+    import datetime as dt
+    from quotestream.streaming import ingest as ing
+    archive = read_table(spark, tables_dir, "quote_pages")
+    # Two scalars bound the replay: the first and last archived fetch.
+    span = archive.agg(F.unix_micros(F.min("fetched_at")).alias("lo"),
+                       F.unix_micros(F.max("fetched_at")).alias("hi")).first()
+    if span["lo"] is None:
+        return _published(spark, scratch_path(spark, "records"))
+    us = period_seconds * 1_000_000
+    first = span["lo"] - span["lo"] % us
+    total = (span["hi"] - first) // us + 1
+    start = dt.datetime.fromtimestamp(first / 1e6, dt.timezone.utc)
+    records, failures = scratch_path(spark, "records"), scratch_path(spark, "failures")
+    checkpoint = scratch_path(spark, "checkpoint")
+    fetcher = ing.archive_fetcher(archive, period_seconds)
+    symbols = _watched(spark, tables_dir)
+    rounds_df = ing.rounds_source(spark, start, period_seconds)
+    _run_rounds(spark, rounds_df, symbols, fetcher, records, failures, checkpoint,
+                min(stop_after, total))
+    # Restart: a new query over the same checkpoint resumes with the next round.
+    rounds_df = ing.rounds_source(spark, start, period_seconds)
+    _run_rounds(spark, rounds_df, symbols, fetcher, records, failures, checkpoint,
+                max(total - stop_after, 0))
+    return _published(spark, records)
