@@ -53,6 +53,8 @@ def diff_multisets(left: list[tuple], right: list[tuple], limit: int = 5) -> lis
     """Describe differences between two row multisets; empty when equal."""
     if len(left) != len(right):
         return [f"row counts differ: {len(left)} != {len(right)}"]
+    left = [tuple(_norm(x) for x in r) for r in left]
+    right = [tuple(_norm(x) for x in r) for r in right]
     ls, rs = sorted(left, key=_key), sorted(right, key=_key)
     problems = []
     for a, b in zip(ls, rs):
