@@ -45,8 +45,11 @@ def _price_text(raw: Column) -> Column:
 def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     """Add ``name``, ``price`` and ``error`` decoded from the payload column.
 
-    The payload is parsed once into a struct; the three columns are read off
-    it.  On error, name and price are null.
+    The payload is parsed once into a struct and the three columns are read
+    off it.  They come out of a one-row generator: a later filter on them
+    (such as keeping valid rows) then stays above the parse instead of being
+    pushed below it with the parse copied into the condition, which would
+    parse every payload twice.  On error, name and price are null.
     """
     staged = messages.withColumn("_j", parse_payload(value, "name STRING, price STRING"))
     j = F.col("_j")
@@ -57,12 +60,14 @@ def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     error = (F.when(~complete, F.lit(BAD_JSON))
              .when(~name_present, F.lit(MISSING_NAME))
              .when(price.isNull(), F.lit(BAD_PRICE)))
-    staged = staged.withColumn("_price", price).withColumn("error", error)
-    ok = F.col("error").isNull()
-    return (staged
-            .withColumn("name", F.when(ok, F.coalesce(raw_name, F.lit("null"))))
-            .withColumn("price", F.when(ok, F.col("_price")))
-            .drop("_j", "_price"))
+    staged = staged.withColumn("_price", price).withColumn("_error", error)
+    ok = F.col("_error").isNull()
+    decoded = F.struct(
+        F.when(ok, F.coalesce(raw_name, F.lit("null"))).alias("name"),
+        F.when(ok, F.col("_price")).alias("price"),
+        F.col("_error").alias("error"))
+    keep = [c for c in staged.columns if c not in ("_j", "_price", "_error")]
+    return staged.select(*keep, F.inline(F.array(decoded)))
 
 
 def decode_messages(messages: DataFrame, value: str = "value") -> DataFrame:
