@@ -163,3 +163,18 @@ def test_ingest_stream_restart(spark):
     assert sorted((r.tick, r.key) for r in rec) == [(0, "AAA"), (1, "AAA")]
     fails = spark.read.parquet(root + "/fail").collect()
     assert sorted((r.tick, r.error) for r in fails) == [(0, "HTTP 404"), (1, "HTTP 404")]
+
+
+def test_closed_windows_rule_on_odd_rows(spark, data_root):
+    from pyspark.sql import functions as F
+    from quotestream.operators.decode import valid_quotes
+    from quotestream.plans import jobs
+    from quotestream.sources.tables import read_table
+    d = os.path.join(data_root, "odd")
+    m = read_table(spark, d, "messages")
+    max_ms = valid_quotes(m).agg(F.unix_millis(F.max("ts"))).first()[0]
+    for delay in (0, 30):
+        got = [tuple(r) for r in jobs.closed_windows(spark, d, delay).collect()]
+        want = [tuple(r) for r in win.window_stats(m)
+                .filter(F.col("window_end_ms") <= max_ms - delay * 1000).collect()]
+        assert not diff_multisets(got, want), delay
