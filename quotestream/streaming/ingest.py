@@ -8,8 +8,9 @@ the records keyed by symbol plus the failures with their reasons.
 
 Per-round output goes to folders named by the batch id and is overwritten
 when a round is run again, so a restart from the checkpoint neither loses
-nor repeats the quotes of a round.  Fetched pages are persisted for the
-round so that scraping, publishing and reporting do not fetch twice.
+nor repeats the quotes of a round.  Fetched pages are first written to the
+round's page table and read back, which cuts the lineage: scraping,
+publishing and reporting never fetch again, even when an executor is lost.
 """
 
 from __future__ import annotations
@@ -76,32 +77,33 @@ def _path(root: str, batch_id: int) -> str:
 
 
 def process_round(batch: DataFrame, batch_id: int, symbols: DataFrame, fetcher: Fetcher,
-                  records_path: str, failures_path: str, base_url: str = DEFAULT_BASE_URL,
-                  zone: str = DEFAULT_ZONE, show_lines: bool = True) -> None:
+                  records_path: str, failures_path: str, pages_path: str,
+                  base_url: str = DEFAULT_BASE_URL, zone: str = DEFAULT_ZONE,
+                  show_lines: bool = True) -> None:
     """One polling round: fetch every watched symbol once and publish the quotes."""
     # The batch holds one row per round (the source's rowsPerBatch).
     rounds = [(r["value"], r["timestamp"]) for r in batch.select("value", "timestamp").collect()]
     if not rounds:
         return
+    spark = batch.sparkSession
     requests = _round_requests(symbols, rounds, base_url)
-    pages = (fetcher(requests)
-             .withColumn("fetch_id", F.monotonically_increasing_id())
-             .persist())
-    try:
-        split = (split_failed_quotes(pages)
-                 .join(pages.select("fetch_id", "tick"), "fetch_id"))
-        ok = split.filter(F.col("ok")).withColumn("_time", capture_time("fetched_at", zone))
-        records = ok.select(F.col("symbol").alias("key"),
-                            payload(time="_time").alias("value"),
-                            F.col("fetched_at").alias("ts"), "tick")
-        records.write.mode("overwrite").parquet(_path(records_path, batch_id))
-        (split.filter(~F.col("ok"))
-         .select("tick", "symbol", "fetched_at", "error")
-         .write.mode("overwrite").parquet(_path(failures_path, batch_id)))
-        if show_lines:
-            print_lines(ok.select(quote_line().alias("line")))
-    finally:
-        pages.unpersist()
+    fetched = (fetcher(requests)
+               .select("tick", "symbol", "html", "fetched_at", "error")
+               .withColumn("fetch_id", F.monotonically_increasing_id()))
+    fetched.write.mode("overwrite").parquet(_path(pages_path, batch_id))
+    pages = spark.read.parquet(_path(pages_path, batch_id))
+    split = (split_failed_quotes(pages)
+             .join(pages.select("fetch_id", "tick"), "fetch_id"))
+    ok = split.filter(F.col("ok")).withColumn("_time", capture_time("fetched_at", zone))
+    records = ok.select(F.col("symbol").alias("key"),
+                        payload(time="_time").alias("value"),
+                        F.col("fetched_at").alias("ts"), "tick")
+    records.write.mode("overwrite").parquet(_path(records_path, batch_id))
+    (split.filter(~F.col("ok"))
+     .select("tick", "symbol", "fetched_at", "error")
+     .write.mode("overwrite").parquet(_path(failures_path, batch_id)))
+    if show_lines:
+        print_lines(ok.select(quote_line().alias("line")))
 
 
 def rounds_source(spark, start: dt.datetime | str, period_seconds: int = 10) -> DataFrame:
@@ -120,13 +122,18 @@ def rounds_source(spark, start: dt.datetime | str, period_seconds: int = 10) ->
 
 def run_ingest(rounds: DataFrame, symbols: DataFrame, fetcher: Fetcher,
                records_path: str, failures_path: str, checkpoint: str,
-               trigger: dict | None = None, base_url: str = DEFAULT_BASE_URL,
-               show_lines: bool = True):
-    """Start the producer; with ``{"processingTime": "10 seconds"}`` it polls live."""
+               pages_path: str | None = None, trigger: dict | None = None,
+               base_url: str = DEFAULT_BASE_URL, show_lines: bool = True):
+    """Start the producer; with ``{"processingTime": "10 seconds"}`` it polls live.
+
+    ``pages_path`` keeps each round's fetched pages (default: beside the
+    checkpoint, under ``<checkpoint>/pages``).
+    """
+    pages_path = pages_path or checkpoint.rstrip("/") + "/pages"
     writer = (rounds.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(lambda b, bid: process_round(
-                  b, bid, symbols, fetcher, records_path, failures_path, base_url,
-                  show_lines=show_lines)))
+                  b, bid, symbols, fetcher, records_path, failures_path, pages_path,
+                  base_url, show_lines=show_lines)))
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
