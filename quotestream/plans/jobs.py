@@ -84,14 +84,18 @@ def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The consumer run as a stream over the topic table until it is consumed."""
+    """The consumer run as a stream over the topic table until it is consumed.
+
+    Returns its results table, one row per name and window end.
+    """
     out = an.AnalyticsOutput(partials=scratch_path(spark, "partials"),
-                             rejects=scratch_path(spark, "rejects"))
+                             rejects=scratch_path(spark, "rejects"),
+                             results=scratch_path(spark, "results"))
     query = an.run_analytics(_messages_stream(spark, tables_dir), out,
                              scratch_path(spark, "checkpoint"),
                              trigger={"availableNow": True})
     query.awaitTermination()
-    return an.current_window_stats(spark, out.partials)
+    return an.read_results(spark, out.results).drop("window_hour")
 
 
 def analytics_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def test_closed_windows_append_mode(spark):
 
 def test_consumer_restart_counts_everything_once(spark):
     src, root = _folder(), _folder()
-    out = an.AnalyticsOutput(partials=root + "/p", rejects=root + "/r", bad_files=root + "/b")
+    out = an.AnalyticsOutput(partials=root + "/p", rejects=root + "/r", bad_files=root + "/b",
+                             results=root + "/res")
     chk = root + "/chk"
     _msgs(spark, FIRST).coalesce(1).write.mode("append").parquet(src)
     run = lambda: an.run_analytics_on_folder(spark, src, out, chk, 1,
@@ -78,6 +79,8 @@ def test_consumer_restart_counts_everything_once(spark):
     want = sorted(tuple(r) for r in win.window_stats(allm).collect())
     assert not diff_multisets(got, want)
     assert ("A", 1704067210000, 4, (1000 + 1001 + 1005 + 7) / 4) in got
+    table = sorted(tuple(r)[:4] for r in an.read_results(spark, out.results).collect())
+    assert not diff_multisets(table, want)
     assert spark.read.parquet(out.rejects).count() == 1
     assert spark.read.parquet(out.bad_files).count() == 1
 
