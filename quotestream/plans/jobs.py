@@ -98,6 +98,27 @@ def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return an.read_results(spark, out.results).drop("window_hour")
 
 
+def compact_window_partials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer's partials compacted into one snapshot, read back as results.
+
+    The consumer runs over the topic table until it is consumed; then every
+    batch's partials are rolled into one snapshot per window hour, and the
+    current results are read from the snapshot alone.  They equal the
+    results summed from the batch partials.
+    """
+    out = an.AnalyticsOutput(partials=scratch_path(spark, "partials"),
+                             rejects=scratch_path(spark, "rejects"),
+                             snapshots=scratch_path(spark, "snapshots"))
+    query = an.run_analytics(_messages_stream(spark, tables_dir), out,
+                             scratch_path(spark, "checkpoint"),
+                             trigger={"availableNow": True}, show_lines=False)
+    query.awaitTermination()
+    progress = query.lastProgress
+    an.compact_partials(spark, out.partials, out.snapshots,
+                        upto=progress["batchId"] if progress else None)
+    return an.current_window_stats(spark, out.partials, out.snapshots)
+
+
 def analytics_processing_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The consumer with windows on the wall clock at processing time."""
     out = an.AnalyticsOutput(partials=scratch_path(spark, "partials"),

@@ -85,6 +85,40 @@ def test_consumer_restart_counts_everything_once(spark):
     assert spark.read.parquet(out.bad_files).count() == 1
 
 
+def test_compacted_partials_give_the_same_results(spark):
+    src, root = _folder(), _folder()
+    out = an.AnalyticsOutput(partials=root + "/p", rejects=root + "/r",
+                             results=root + "/res", snapshots=root + "/snap")
+    chk = root + "/chk"
+    third = [("", "3", 12), ("A", "x", 14), ("A", "2", 1)]
+    run = lambda: an.run_analytics_on_folder(spark, src, out, chk, 1,
+                                             trigger={"availableNow": True},
+                                             show_lines=False).awaitTermination()
+    assert an.latest_snapshot(spark, out.snapshots) is None
+    _msgs(spark, FIRST).coalesce(1).write.mode("append").parquet(src)
+    run()
+    assert an.compact_partials(spark, out.partials, out.snapshots) == 0
+    _msgs(spark, SECOND, 100).coalesce(1).write.mode("append").parquet(src)
+    run()
+    assert an.compact_partials(spark, out.partials, out.snapshots) == 1
+    # Compacting again up to the same batch keeps the snapshot as it is.
+    assert an.compact_partials(spark, out.partials, out.snapshots, upto=1) == 1
+    _msgs(spark, third, 200).coalesce(1).write.mode("append").parquet(src)
+    run()
+    assert an.latest_snapshot(spark, out.snapshots) == 1
+    allm = (_msgs(spark, FIRST).unionByName(_msgs(spark, SECOND, 100))
+            .unionByName(_msgs(spark, third, 200)))
+    want = sorted(tuple(r) for r in win.window_stats(allm).collect())
+    for snapshots in (out.snapshots, None):
+        got = sorted(tuple(r) for r in
+                     an.current_window_stats(spark, out.partials, snapshots).collect())
+        assert not diff_multisets(got, want)
+    table = sorted(tuple(r)[:4] for r in an.read_results(spark, out.results).collect())
+    assert not diff_multisets(table, want)
+    assert ("A", 1704067210000, 5, (1000 + 1001 + 1005 + 7 + 2) / 5) in want
+    assert ("", 1704067220000, 1, 3.0) in want
+
+
 def test_processing_time_counts_add_up(spark):
     src, root = _folder(), _folder()
     _msgs(spark, FIRST).coalesce(1).write.mode("append").parquet(src)
@@ -181,3 +215,11 @@ def test_closed_windows_rule_on_odd_rows(spark, data_root):
         want = [tuple(r) for r in win.window_stats(m)
                 .filter(F.col("window_end_ms") <= max_ms - delay * 1000).collect()]
         assert not diff_multisets(got, want), delay
+
+
+def test_compaction_job_equals_batch_windows(spark, data_root):
+    from quotestream.plans import jobs, queries as q
+    for d in (os.path.join(data_root, "odd"), os.path.join(data_root, "sf0.001")):
+        got = [tuple(r) for r in jobs.compact_window_partials(spark, d).collect()]
+        want = [tuple(r) for r in q.window_stats(spark, d).collect()]
+        assert got and not diff_multisets(got, want)
