@@ -211,6 +211,11 @@ def rejects_by_symbol(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tp.rejects_by_symbol(_messages(spark, tables_dir))
 
 
+def rejects_per_hour_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rejected records per hour of record time and reason."""
+    return tp.rejects_per_hour(_messages(spark, tables_dir))
+
+
 def quote_gaps(spark: SparkSession, tables_dir: str,
                threshold_seconds: float = 60) -> DataFrame:
     """Pauses in each symbol's feed longer than the threshold."""
