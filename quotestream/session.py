@@ -100,9 +100,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="quotestream-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        spark.sparkContext.setCheckpointDir(root)
+        # ``spark.checkpoint.dir`` cannot change once the context runs; the
+        # context's checkpoint folder is found again by later calls.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quotestream-"))
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     return root
 
 
