@@ -28,9 +28,15 @@ def clean_price(text: Column | str) -> Column:
 
     ``1.085,50`` becomes 1.0855 and ``1,2,3`` becomes 123, as the commas are
     dropped before parsing.  ``NaN`` and ``Infinity`` are prices; ``nan``,
-    ``inf``, ``12%``, ``$5`` and full-width digits are not.  The pattern
-    guards the cast, which on its own would also take ``inf`` and ``nan``.
+    ``inf``, ``12%``, ``$5`` and full-width digits are not.
+
+    The cast yields a finite number only for texts in the literal grammar of
+    the pattern, but it also takes ``inf``, ``nan`` and signed ``NaN``.  So
+    the pattern is checked only where the cast gives NaN or an infinity,
+    which keeps the regular expression off nearly every row.
     """
     col = F.col(text) if isinstance(text, str) else text
     t = trim_controls(F.replace(col, F.lit(","), F.lit("")))
-    return F.when(t.rlike(PRICE_PATTERN), t.try_cast("double"))
+    v = t.try_cast("double")
+    non_finite = F.isnan(v) | (F.abs(v) == F.lit(float("inf")))
+    return F.when(non_finite, F.when(t.rlike(PRICE_PATTERN), v)).otherwise(v)

@@ -7,6 +7,7 @@ the Spark expressions can be checked against an independent implementation.
 from __future__ import annotations
 
 import json
+import math
 import re
 
 PRICE_RE = re.compile(
@@ -24,7 +25,11 @@ def clean_price(text):
         return None
     if t.lower().startswith(("0x", "+0x", "-0x")):
         s = t.rstrip("dDfF")
-        return float.fromhex(s)
+        try:
+            return float.fromhex(s)
+        except OverflowError:
+            # Too large for a double: parsed as an infinity, as decimal texts are.
+            return -math.inf if s.startswith("-") else math.inf
     return float(t.rstrip("dDfF"))
 
 

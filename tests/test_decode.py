@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 
 import pytest
 from hypothesis import given, settings, strategies as st
@@ -81,6 +82,27 @@ def test_clean_price_cases(spark):
         assert _same(B.clean_price(text), want), text
 
 
+def _price_texts(seed, count):
+    """Random price-like texts, plus signed and suffixed special words."""
+    rnd = random.Random(seed)
+    alphabet = list("0123456789.eE+-xXpPdDfFaAbB ,NnIiTtYyl\t\u3000\uff15\u0663")
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 9)))
+             for _ in range(count)]
+    words = ["inf", "infinity", "nan", "Infinity", "NaN", "INF", "NAN", "InFiNiTy"]
+    texts += [pre + w + suf for w in words for pre in ("", "+", "-", " ", "++")
+              for suf in ("", "d", "f", " ", ",")]
+    texts += ["1e400", "-1e400", "0x1p2000", "1e-400", "4.9e-325", "1.7976931348623157E309"]
+    return texts
+
+
+def test_clean_price_matches_oracle_on_random_texts(spark):
+    texts = _price_texts(11, 20000)
+    df = spark.createDataFrame(list(enumerate(texts)), "i int, p string")
+    got = {r.i: r.v for r in df.select("i", clean_price("p").alias("v")).collect()}
+    for i, text in enumerate(texts):
+        assert _same(got[i], B.clean_price(text)), repr(text)
+
+
 def test_valid_plus_rejected_is_everything(spark, data_root):
     m = read_table(spark, os.path.join(data_root, "odd"), "messages")
     valid = dec.valid_quotes(m).count()
