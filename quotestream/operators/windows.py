@@ -44,6 +44,29 @@ def window_stats(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFram
     return window_stats_of(valid, ["name"], seconds)
 
 
+def window_price_range(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Price range of each display name and window, beside count and average.
+
+    ``price_min`` and ``price_max`` are the lowest and highest valid price;
+    NaN ranks above every number, so it is the maximum when present and the
+    minimum only when every price is NaN.  ``price_open`` and ``price_close``
+    are the prices of the first and last quote in record order (time, then
+    topic partition, then offset); repeated records are copies, so ties do
+    not matter.  Every column is a partial aggregate, so each map task sends
+    one row per name and window to the shuffle whatever the key's share.
+    """
+    valid = valid_quotes(messages.select("value", "ts", "partition", "offset"))
+    order = F.struct("ts", "partition", "offset", "price")
+    return (valid
+            .groupBy("name", window_end_ms("ts", seconds).alias("window_end_ms"))
+            .agg(F.count(F.lit(1)).alias("quote_count"),
+                 F.avg("price").alias("price_avg"),
+                 F.min("price").alias("price_min"),
+                 F.max("price").alias("price_max"),
+                 F.min(order).getField("price").alias("price_open"),
+                 F.max(order).getField("price").alias("price_close")))
+
+
 def window_count(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Valid quotes per display name and window, repeats counted each time."""
     return window_stats(messages, seconds).select("name", "window_end_ms", "quote_count")

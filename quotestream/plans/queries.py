@@ -85,6 +85,11 @@ def window_average(spark: SparkSession, tables_dir: str) -> DataFrame:
     return win.window_average(_messages(spark, tables_dir))
 
 
+def window_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, average, low, high, open and close price per name and 10-second window."""
+    return win.window_price_range(_messages(spark, tables_dir))
+
+
 def window_stats_hourly(spark: SparkSession, tables_dir: str,
                         seconds: int = 3600) -> DataFrame:
     """Count and mean price per display name and hour."""

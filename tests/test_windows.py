@@ -127,3 +127,52 @@ def test_capture_lag_and_event_time(spark):
     assert got[3] == ("24:00:00", None)
     ev = sorted(tuple(r) for r in win.event_time_window_stats(m).collect())
     assert ev == [("A", 1777856410000, 1, 1.0), ("A", 1777910400000, 1, 3.0)]
+
+
+def test_price_range_fixture(spark):
+    m = _msg(spark, [("A", "12", 3), ("A", "10", 1), ("A", "15", 2), ("A", "11", 4),
+                     ("B", "NaN", 0), ("B", "7", 1), ("C", "NaN", 0), ("D", "-Infinity", 5),
+                     ("D", "Infinity", 6), ("A", "-", 0)])
+    got = {r.name: r for r in win.window_price_range(m).collect()}
+    a = got["A"]
+    assert (a.quote_count, a.price_avg, a.price_min, a.price_max) == (4, 12.0, 10.0, 15.0)
+    assert (a.price_open, a.price_close) == (10.0, 11.0)
+    b = got["B"]
+    assert b.price_min == 7.0 and math.isnan(b.price_max) and math.isnan(b.price_open)
+    assert b.price_close == 7.0
+    assert math.isnan(got["C"].price_min) and math.isnan(got["C"].price_max)
+    d = got["D"]
+    assert (d.price_min, d.price_max, d.price_open, d.price_close) == \
+        (-math.inf, math.inf, -math.inf, math.inf)
+
+
+def _brute_price_range(pdf, seconds=10):
+    groups = defaultdict(list)
+    for value, ts, part, off in zip(pdf["value"], pdf["ts"], pdf["partition"], pdf["offset"]):
+        name, price, error = B.decode(value)
+        if error is not None:
+            continue
+        u = ts.value // 1000
+        end = (u // (seconds * 1_000_000) + 1) * seconds * 1000
+        groups[(name, end)].append((u, part, off, price))
+    out = []
+    for (name, end), quotes in groups.items():
+        prices = [q[3] for q in quotes]
+        numbers = [p for p in prices if not math.isnan(p)]
+        # NaN ranks above every number, as Spark orders doubles.
+        low = min(numbers) if numbers else math.nan
+        high = math.nan if len(numbers) < len(prices) else max(numbers)
+        quotes.sort(key=lambda q: q[:3])
+        out.append((name, end, len(prices), sum(prices) / len(prices), low, high,
+                    quotes[0][3], quotes[-1][3]))
+    return out
+
+
+def test_price_range_matches_plain_python(spark, data_root):
+    for folder in ("odd", "sf0.001"):
+        m = read_table(spark, os.path.join(data_root, folder), "messages")
+        got = [tuple(r) for r in win.window_price_range(m).collect()]
+        assert not diff_multisets(got, _brute_price_range(m.toPandas())), folder
+        stats = {(r.name, r.window_end_ms): (r.quote_count, r.price_avg)
+                 for r in win.window_stats(m).collect()}
+        assert {(r[0], r[1]): (r[2], r[3]) for r in got}.keys() == stats.keys()
