@@ -7,12 +7,21 @@ DataFrame over what was written.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotestream import schemas
 from quotestream.operators import decode as dec
 from quotestream.operators import encode as enc
+from quotestream.operators import pages as pg
+from quotestream.operators import report as rep
+from quotestream.operators import stored as st
 from quotestream.operators import topic as tp
+from quotestream.operators import windows as win
+from quotestream.sources.console import print_lines
 from quotestream.plans import queries as q
 from quotestream.session import scratch_path
 from quotestream.sources import jdbc
@@ -78,6 +87,141 @@ def export_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "name", "price", "ts")
 
 
+
+def quarantine_rejected_messages(spark: SparkSession, tables_dir: str,
+                                 quarantine: str | None = None) -> DataFrame:
+    """Rejected topic records written to a quarantine table and read back.
+
+    Each record is kept verbatim with its reason, so a payload problem can be
+    inspected and the records replayed once it is fixed.
+    """
+    quarantine = quarantine or scratch_path(spark, "quarantine")
+    dec.rejected_messages(read_table(spark, tables_dir, "messages")) \
+        .write.mode("overwrite").parquet(quarantine)
+    return spark.read.schema(schemas.REJECTS).parquet(quarantine)
+
+
+QUOTES_COLUMNS = "fetch_id BIGINT, symbol STRING, fetched_at TIMESTAMP, name STRING, price STRING"
+FAILURES_COLUMNS = "fetch_id BIGINT, symbol STRING, fetched_at TIMESTAMP, error STRING"
+
+
+def deliver_quotes_and_failures(spark: SparkSession, tables_dir: str,
+                                quotes: str | None = None,
+                                failures: str | None = None) -> DataFrame:
+    """Page fetches split into a quotes table and a failures table.
+
+    Pages are scraped once: the split, which no longer holds the markup, is
+    persisted for the two writes.  Returns both tables read back as one
+    frame with an ``ok`` flag, so every fetch is accounted for.
+    """
+    quotes = quotes or scratch_path(spark, "quotes")
+    failures = failures or scratch_path(spark, "failures")
+    split = pg.split_failed_quotes(read_table(spark, tables_dir, "quote_pages")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (split.filter(F.col("ok"))
+         .select("fetch_id", "symbol", "fetched_at", "name", "price")
+         .write.mode("overwrite").parquet(quotes))
+        (split.filter(~F.col("ok"))
+         .select("fetch_id", "symbol", "fetched_at", "error")
+         .write.mode("overwrite").parquet(failures))
+    finally:
+        split.unpersist()
+    good = spark.read.schema(QUOTES_COLUMNS).parquet(quotes).select(
+        "*", F.lit(None).cast("string").alias("error"), F.lit(True).alias("ok"))
+    bad = spark.read.schema(FAILURES_COLUMNS).parquet(failures).select(
+        "fetch_id", "symbol", "fetched_at", F.lit(None).cast("string").alias("name"),
+        F.lit(None).cast("string").alias("price"), "error", F.lit(False).alias("ok"))
+    return good.unionByName(bad)
+
+
+def publish_ingest(spark: SparkSession, tables_dir: str, topic: Topic | None = None,
+                   failures: str | None = None) -> DataFrame:
+    """The producer as a batch: watched pages scraped, quotes published, failures stored.
+
+    Quotes go to the topic keyed by symbol, with the fetch id beside each
+    record; failed fetches and scrapes go to their own table with the
+    reason.  Returns the published records and the failures read back, one
+    row per fetch of a watched symbol.
+    """
+    topic = topic or Topic("parquet", scratch_path(spark, "stock"))
+    failures = failures or scratch_path(spark, "ingest-failures")
+    records = q.ingest_job(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_records(records.filter(F.col("error").isNull()), topic,
+                      extra_columns=["fetch_id"])
+        (records.filter(F.col("error").isNotNull())
+         .select("fetch_id", F.col("key").alias("symbol"),
+                 F.col("ts").alias("fetched_at"), "error")
+         .write.mode("overwrite").parquet(failures))
+    finally:
+        records.unpersist()
+    published = spark.read.schema("key STRING, value STRING, ts TIMESTAMP, fetch_id BIGINT") \
+        .parquet(topic.location).select(
+            "fetch_id", "key", "value", "ts", F.lit(None).cast("string").alias("error"))
+    failed = spark.read.schema(FAILURES_COLUMNS).parquet(failures).select(
+        "fetch_id", F.col("symbol").alias("key"), F.lit(None).cast("string").alias("value"),
+        F.col("fetched_at").alias("ts"), "error")
+    return published.unionByName(failed)
+
+
+def _epoch_ms(bound) -> int | None:
+    if bound is None:
+        return None
+    t = bound if isinstance(bound, dt.datetime) else dt.datetime.fromisoformat(str(bound))
+    if t.tzinfo is None:
+        t = t.replace(tzinfo=dt.timezone.utc)
+    return int(t.timestamp() * 1000)
+
+
+def backfill_stored_stats(spark: SparkSession, tables_dir: str, start=None, end=None,
+                          results: str | None = None) -> DataFrame:
+    """Window results recomputed for ``[start, end)`` and put in place of the stored ones.
+
+    The stored results (latest write per window) keep every window outside
+    the range; windows inside it, those ending in ``(start, end]``, are
+    replaced wholesale by the recomputation.  The new table is written to
+    ``results``; the recomputed windows are returned, read back from it.
+    """
+    results = results or scratch_path(spark, "backfilled")
+    recomputed = win.backfill_window_stats(read_table(spark, tables_dir, "messages"),
+                                           start, end)
+    stored = q.latest_stored_stats(spark, tables_dir)
+    lo, hi = _epoch_ms(start), _epoch_ms(end)
+    st.replace_range(stored, recomputed, lo, hi).write.mode("overwrite").parquet(results)
+    back = spark.read.schema(schemas.WINDOW_STATS).parquet(results)
+    if lo is not None:
+        back = back.filter(F.col("window_end_ms") > F.lit(lo))
+    if hi is not None:
+        back = back.filter(F.col("window_end_ms") <= F.lit(hi))
+    return back
+
+
+def upsert_stored_stats(spark: SparkSession, tables_dir: str,
+                        results: str | None = None) -> DataFrame:
+    """New window results merged into the stored results and written back.
+
+    The merged table is written to ``results`` and returned as read back;
+    merging the same new results into it again gives the same rows.
+    """
+    results = results or scratch_path(spark, "merged")
+    merged = st.merge_window_stats(q.window_stats(spark, tables_dir),
+                                   q.latest_stored_stats(spark, tables_dir))
+    merged.write.mode("overwrite").parquet(results)
+    return spark.read.schema(schemas.WINDOW_STATS + ", source STRING").parquet(results)
+
+
+def print_console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both result lines of every window printed in full, and returned as a table.
+
+    The tasks holding the lines print them; none passes through the Spark
+    driver, so none is cut short.
+    """
+    report = rep.console_report(q.window_stats(spark, tables_dir))
+    print_lines(report)
+    return report
+
+
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_record_stream(spark, Topic("parquet", tables_dir),
                               file_filter="messages.parquet")
