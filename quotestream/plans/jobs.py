@@ -211,15 +211,23 @@ def upsert_stored_stats(spark: SparkSession, tables_dir: str,
     return spark.read.schema(schemas.WINDOW_STATS + ", source STRING").parquet(results)
 
 
-def print_console_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+REPORT_COLUMNS = "name STRING, window_end_ms BIGINT, kind STRING, line STRING"
+
+
+def print_console_report(spark: SparkSession, tables_dir: str,
+                         report: str | None = None) -> DataFrame:
     """Both result lines of every window printed in full, and returned as a table.
 
-    The tasks holding the lines print them; none passes through the Spark
-    driver, so none is cut short.
+    The lines are computed once and written to ``report``; the tasks reading
+    that table print them, so none passes through the Spark driver or is cut
+    short, and the returned rows are exactly the lines printed.
     """
-    report = rep.console_report(q.window_stats(spark, tables_dir))
-    print_lines(report)
-    return report
+    report = report or scratch_path(spark, "report")
+    rep.console_report(q.window_stats(spark, tables_dir)) \
+        .write.mode("overwrite").parquet(report)
+    lines = spark.read.schema(REPORT_COLUMNS).parquet(report)
+    print_lines(lines)
+    return lines
 
 
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -89,9 +89,9 @@ def test_merge_is_written_back_and_idempotent(spark, data_root, tmp_path):
     assert not diff_multisets(_rows(again.drop("source")), _rows(got.drop("source")))
 
 
-def test_console_report_rows(spark, data_root):
+def test_console_report_rows(spark, data_root, tmp_path):
     d = os.path.join(data_root, "odd")
-    got = jobs.print_console_report(spark, d)
+    got = jobs.print_console_report(spark, d, report=str(tmp_path / "report"))
     want = rep.console_report(q.window_stats(spark, d))
     assert not diff_multisets(_rows(got), _rows(want))
     assert got.count() == 2 * q.window_stats(spark, d).count()
