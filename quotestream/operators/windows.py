@@ -12,7 +12,7 @@ shuffle, so a hot key costs one row per task, never a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.functions.jsontext import is_complete_object, parse_payload
@@ -67,6 +67,48 @@ def window_price_range(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> Da
                  F.max(order).getField("price").alias("price_close")))
 
 
+# Windows per block when ordering a name's windows: one day of 10-second windows.
+DEFAULT_BLOCK_WINDOWS = 8640
+
+
+def window_close_changes(messages: DataFrame, seconds: int = WINDOW_SECONDS,
+                         block_windows: int = DEFAULT_BLOCK_WINDOWS) -> DataFrame:
+    """Change of closing price from each window with quotes to the name's next one.
+
+    The close is ``price_close`` of ``window_price_range``.  Every window of
+    a name but its first gets the previous window with quotes, its close,
+    and ``change`` = close minus previous close (NaN or infinite as the
+    arithmetic gives).
+
+    A name's windows are cut into blocks of ``block_windows`` consecutive
+    window slots: the previous window is found by a lag inside the block,
+    or, for a block's first window, from the last window of the nearest
+    earlier block, by a lag over one row per block.  No task ever orders
+    more than one block of a name, however many windows the name has.
+    """
+    closes = window_price_range(messages, seconds).select(
+        "name", "window_end_ms", "price_close")
+    block_ms = int(seconds) * 1000 * int(block_windows)
+    x = closes.withColumn("_block", F.expr(f"(window_end_ms - 1) div {block_ms}L"))
+    in_block = Window.partitionBy("name", "_block").orderBy("window_end_ms")
+    x = (x.withColumn("_prev_end", F.lag("window_end_ms").over(in_block))
+         .withColumn("_prev_close", F.lag("price_close").over(in_block)))
+    by_block = Window.partitionBy("name").orderBy("_block")
+    before = (closes.withColumn("_block", F.expr(f"(window_end_ms - 1) div {block_ms}L"))
+              .groupBy("name", "_block")
+              .agg(F.max(F.struct("window_end_ms", "price_close")).alias("_last"))
+              .withColumn("_before", F.lag("_last").over(by_block))
+              .select("name", "_block", "_before"))
+    j = x.join(before, ["name", "_block"], "inner")
+    in_same = F.col("_prev_end").isNotNull()
+    prev_end = F.when(in_same, F.col("_prev_end")).otherwise(F.col("_before.window_end_ms"))
+    prev_close = F.when(in_same, F.col("_prev_close")).otherwise(F.col("_before.price_close"))
+    return (j.select("name", "window_end_ms", "price_close",
+                     prev_end.alias("prev_window_end_ms"), prev_close.alias("prev_close"))
+            .filter(F.col("prev_window_end_ms").isNotNull())
+            .withColumn("change", F.col("price_close") - F.col("prev_close")))
+
+
 def window_count(messages: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Valid quotes per display name and window, repeats counted each time."""
     return window_stats(messages, seconds).select("name", "window_end_ms", "quote_count")

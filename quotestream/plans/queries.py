@@ -90,6 +90,11 @@ def window_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return win.window_price_range(_messages(spark, tables_dir))
 
 
+def window_close_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing price change from each window with quotes to the next, per name."""
+    return win.window_close_changes(_messages(spark, tables_dir))
+
+
 def window_stats_hourly(spark: SparkSession, tables_dir: str,
                         seconds: int = 3600) -> DataFrame:
     """Count and mean price per display name and hour."""

@@ -176,3 +176,33 @@ def test_price_range_matches_plain_python(spark, data_root):
         stats = {(r.name, r.window_end_ms): (r.quote_count, r.price_avg)
                  for r in win.window_stats(m).collect()}
         assert {(r[0], r[1]): (r[2], r[3]) for r in got}.keys() == stats.keys()
+
+
+def _brute_close_changes(pdf):
+    by_name = defaultdict(list)
+    for name, end, _n, _avg, _lo, _hi, _open, close in _brute_price_range(pdf):
+        by_name[name].append((end, close))
+    out = []
+    for name, windows in by_name.items():
+        windows.sort()
+        for (pe, pc), (e, c) in zip(windows, windows[1:]):
+            out.append((name, e, c, pe, pc, c - pc))
+    return out
+
+
+def test_close_changes_fixture(spark):
+    # Windows of A at 10 s, 20 s and 60 s; B has one window only.
+    m = _msg(spark, [("A", "10", 1), ("A", "12", 3), ("A", "11", 15), ("A", "20", 55),
+                     ("B", "5", 2)])
+    for block in (1, 2, 8640):
+        got = sorted(tuple(r) for r in win.window_close_changes(m, block_windows=block).collect())
+        assert got == [("A", 1704067220000, 11.0, 1704067210000, 12.0, -1.0),
+                       ("A", 1704067260000, 20.0, 1704067220000, 11.0, 9.0)], block
+
+
+@pytest.mark.parametrize("block", [1, 3, 8640])
+def test_close_changes_match_plain_python(spark, data_root, block):
+    for folder in ("odd", "sf0.001"):
+        m = read_table(spark, os.path.join(data_root, folder), "messages")
+        got = [tuple(r) for r in win.window_close_changes(m, block_windows=block).collect()]
+        assert not diff_multisets(got, _brute_close_changes(m.toPandas())), (folder, block)
