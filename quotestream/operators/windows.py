@@ -94,7 +94,7 @@ def window_close_changes(messages: DataFrame, seconds: int = WINDOW_SECONDS,
     x = (x.withColumn("_prev_end", F.lag("window_end_ms").over(in_block))
          .withColumn("_prev_close", F.lag("price_close").over(in_block)))
     by_block = Window.partitionBy("name").orderBy("_block")
-    before = (closes.withColumn("_block", F.expr(f"(window_end_ms - 1) div {block_ms}L"))
+    before = (x.select("name", "_block", "window_end_ms", "price_close")
               .groupBy("name", "_block")
               .agg(F.max(F.struct("window_end_ms", "price_close")).alias("_last"))
               .withColumn("_before", F.lag("_last").over(by_block))
