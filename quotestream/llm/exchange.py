@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 
 def part_count(spark: SparkSession) -> int:
-    """Parts to deal records into: four to each shuffle partition, so that parts stay small."""
-    return min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 65535)
+    """Parts to deal records into: two to each shuffle partition.
+
+    More would keep parts smaller, but the number of blocks sent grows with its square.
+    """
+    return min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), 65535)
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:
