@@ -89,25 +89,29 @@ def _filter_of(marks: DataFrame) -> np.ndarray:
     """Bit array with the bits of all ids in ``marks`` set; other ids are rarely in it."""
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.zeros(FILTER_BITS // 8, np.uint8)
         for batch in batches:
-            ids = np.unique(exchange.unpack(batch.column("doc")))
-            yield pa.RecordBatch.from_arrays([pa.array(_bit(ids))], names=["bit"])
-
-    found = marks.select("doc").mapInArrow(bits, "bit long").groupBy(
-        F.bitmap_bucket_number("bit").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    out = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
+            at = _bit(np.unique(exchange.unpack(batch.column("doc"))))
+            np.bitwise_or.at(own, at >> 3, np.uint8(1) << (at & 7).astype(np.uint8))
+        blocks = own.reshape(-1, 4096)
+        some = np.flatnonzero(blocks.any(axis=1))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(some), pa.array([blocks[k].tobytes() for k in some], pa.binary())], names=["block", "bits"])
+
+    found = marks.select("doc").mapInArrow(bits, "block long, bits binary").groupBy("block").agg(
+        F.bitmap_or_agg("bits").alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
     for row in found.collect():
-        out[row.bucket * 4096 - 4096:][:len(row.bits)] = np.frombuffer(bytes(row.bits), np.uint8)
+        out[row.block * 4096:][:4096] = np.frombuffer(bytes(row.bits), np.uint8)
     return out
 
 
 def _bit(ids: np.ndarray) -> np.ndarray:
-    return (words.mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64) + 1
+    return (words.mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
 def _inside(ids: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    at = _bit(ids) - 1
+    at = _bit(ids)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
 
 
