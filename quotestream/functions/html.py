@@ -43,6 +43,10 @@ class ElementSpec:
         return all(f in cls for f in self.fragments)
 
 
+class _AllFound(Exception):
+    """Every wanted element has ended; the rest of the page does not matter."""
+
+
 class _FirstMatches(HTMLParser):
     def __init__(self, specs: Sequence[ElementSpec]):
         super().__init__(convert_charrefs=True)
@@ -54,6 +58,15 @@ class _FirstMatches(HTMLParser):
         self.open: dict[int, int] = {}
         self.in_raw = 0
 
+    def parse_marked_section(self, i, report=1):
+        """Treat sections such as ``<![if x]>`` as comments, whatever their keyword."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
+    def _stop_if_complete(self):
+        if all(self.done):
+            raise _AllFound
+
     def handle_starttag(self, tag, attrs):
         if tag in ("script", "style"):
             self.in_raw += 1
@@ -66,6 +79,7 @@ class _FirstMatches(HTMLParser):
                     self.open[i] = len(self.stack)
         if tag not in VOID_TAGS:
             self.stack.append(tag)
+        self._stop_if_complete()
 
     def handle_startendtag(self, tag, attrs):
         for i, spec in enumerate(self.specs):
@@ -87,6 +101,7 @@ class _FirstMatches(HTMLParser):
                     del self.open[i]
             if top == tag:
                 break
+        self._stop_if_complete()
 
     def handle_data(self, data):
         if self.in_raw:
@@ -111,6 +126,9 @@ def first_texts(html: str | None, specs: Sequence[ElementSpec]) -> list[str | No
     if html is None:
         return [None] * len(specs)
     parser = _FirstMatches(specs)
-    parser.feed(html)
-    parser.close()
+    try:
+        parser.feed(html)
+        parser.close()
+    except _AllFound:
+        pass
     return [_normalise(p) for p in parser.found]

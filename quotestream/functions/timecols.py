@@ -55,7 +55,7 @@ def capture_time(ts: Column | str, zone: str = DEFAULT_ZONE) -> Column:
 
 
 # A local time of day exactly as HH:mm:ss in 24-hour form.
-TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+TIME_OF_DAY_PATTERN = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 def capture_instant(time_text: Column, ts: Column, zone: str = DEFAULT_ZONE) -> Column:

@@ -35,10 +35,14 @@ BAD_PRICE = "bad_price"
 _NONFINITE_NUMBER_TEXT = {'"Infinity"': "Infinity", '"-Infinity"': "-Infinity"}
 
 
-def _price_text(raw: Column) -> Column:
+# A price given as a JSON number, not as a text that holds such a quoted word.
+_NUMBER_PRICE = r'"price"\s*:\s*-?[0-9]'
+
+
+def _price_text(raw: Column, payload: Column) -> Column:
     out = raw
     for quoted, plain in _NONFINITE_NUMBER_TEXT.items():
-        out = F.when(raw == F.lit(quoted), F.lit(plain)).otherwise(out)
+        out = F.when((raw == F.lit(quoted)) & payload.rlike(_NUMBER_PRICE), F.lit(plain)).otherwise(out)
     return out
 
 
@@ -56,7 +60,7 @@ def with_decoded(messages: DataFrame, value: str = "value") -> DataFrame:
     complete = is_complete_object(value, j)
     raw_name = j.getField("name")
     name_present = raw_name.isNotNull() | has_field(value, "name")
-    price = clean_price(_price_text(j.getField("price")))
+    price = clean_price(_price_text(j.getField("price"), F.col(value)))
     error = (F.when(~complete, F.lit(BAD_JSON))
              .when(~name_present, F.lit(MISSING_NAME))
              .when(price.isNull(), F.lit(BAD_PRICE)))

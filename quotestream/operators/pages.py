@@ -13,7 +13,7 @@ from __future__ import annotations
 from typing import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotestream.functions.html import ElementSpec, first_texts
@@ -79,13 +79,11 @@ def split_failed_quotes(pages: DataFrame, name_spec=NAME_SPEC,
     error = (F.when(F.col("error").isNotNull(), F.col("error"))
              .when(name.isNull(), F.lit(NO_NAME))
              .when(price.isNull(), F.lit(NO_PRICE)))
-    out = q.withColumn("_err", error)
-    ok = F.col("_err").isNull()
-    return out.select("fetch_id", "symbol", "fetched_at",
-                      F.when(ok, name).alias("name"),
-                      F.when(ok, price).alias("price"),
-                      F.col("_err").alias("error"),
-                      ok.alias("ok"))
+    ok = error.isNull()
+    # A one-row generator keeps later filters above the scrape, so each page is parsed once.
+    return q.select("fetch_id", "symbol", "fetched_at", F.inline(F.array(F.struct(
+        F.when(ok, name).alias("name"), F.when(ok, price).alias("price"),
+        error.alias("error"), ok.alias("ok")))))
 
 
 def successful_quotes(split: DataFrame) -> DataFrame:
@@ -117,7 +115,6 @@ def failure_counts(split: DataFrame) -> DataFrame:
     per = (split.groupBy("symbol", F.coalesce("error", F.lit("")).alias("_o"),
                          F.col("ok"))
            .agg(F.count(F.lit(1)).alias("rows")))
-    totals = per.groupBy("symbol").agg(F.sum("rows").alias("fetches"))
-    return (per.filter(~F.col("ok"))
-            .join(totals, "symbol")
+    fetches = F.sum("rows").over(Window.partitionBy("symbol"))
+    return (per.withColumn("fetches", fetches).filter(~F.col("ok"))
             .select("symbol", F.col("_o").alias("error"), "rows", "fetches"))

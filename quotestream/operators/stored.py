@@ -80,26 +80,6 @@ def merge_window_stats(new: DataFrame, stored: DataFrame) -> DataFrame:
                     F.when(is_new, F.lit("new")).otherwise(F.lit("stored")).alias("source"))
 
 
-def replace_range(stored: DataFrame, recomputed: DataFrame,
-                  start_ms: int | None, end_ms: int | None) -> DataFrame:
-    """Stored windows with those ending in (start_ms, end_ms] replaced wholesale.
-
-    A backfill of ``[start, end)`` recomputes exactly the windows whose end
-    lies in that range; stored windows there that the recomputation no longer
-    has are removed, the rest of the table is kept.
-    """
-    keep = stored
-    if start_ms is not None:
-        in_range = F.col("window_end_ms") > F.lit(start_ms)
-    else:
-        in_range = F.lit(True)
-    if end_ms is not None:
-        in_range = in_range & (F.col("window_end_ms") <= F.lit(end_ms))
-    keep = stored.filter(~in_range)
-    cols = ["name", "window_end_ms", "quote_count", "price_avg"]
-    return keep.select(*cols).unionByName(recomputed.select(*cols))
-
-
 def _differs(a, b):
     a_nan, b_nan = F.isnan(a), F.isnan(b)
     both_num = ~a_nan & ~b_nan

@@ -70,7 +70,7 @@ def export_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     settings = results_database(spark)
     jdbc.upsert_table(q.window_stats(spark, tables_dir), settings, WINDOW_STATS_TABLE,
                       ["name", "window_end_ms"])
-    return jdbc.read_table(spark, settings, WINDOW_STATS_TABLE).select(
+    return jdbc.read_table(spark, settings, WINDOW_STATS_TABLE, "window_end_ms").select(
         "name", "window_end_ms", "quote_count", "price_avg")
 
 
@@ -82,7 +82,7 @@ def export_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", F.col("key").alias("symbol"), "name", "price", "ts")
     jdbc.upsert_table(quotes, settings, QUOTES_TABLE, ["partition", "offset"],
                       text_columns=["name"])
-    return jdbc.read_table(spark, settings, QUOTES_TABLE).select(
+    return jdbc.read_table(spark, settings, QUOTES_TABLE, "offset").select(
         F.col("partition").cast("int"), F.col("offset").cast("bigint"), "symbol",
         "name", "price", "ts")
 
@@ -165,36 +165,22 @@ def publish_ingest(spark: SparkSession, tables_dir: str, topic: Topic | None = N
     return published.unionByName(failed)
 
 
-def _epoch_ms(bound) -> int | None:
-    if bound is None:
-        return None
-    t = bound if isinstance(bound, dt.datetime) else dt.datetime.fromisoformat(str(bound))
-    if t.tzinfo is None:
-        t = t.replace(tzinfo=dt.timezone.utc)
-    return int(t.timestamp() * 1000)
-
-
 def backfill_stored_stats(spark: SparkSession, tables_dir: str, start=None, end=None,
                           results: str | None = None) -> DataFrame:
     """Window results recomputed for ``[start, end)`` and put in place of the stored ones.
 
-    The stored results (latest write per window) keep every window outside
-    the range; windows inside it, those ending in ``(start, end]``, are
-    replaced wholesale by the recomputation.  The new table is written to
-    ``results``; the recomputed windows are returned, read back from it.
+    Only stored rows of the same name and window are replaced; every other
+    stored window stays, also inside the range.  The new table is written to
+    ``results``, where ``source`` tells recomputed rows (``new``) from
+    ``stored`` ones; the recomputed windows are returned, read back from it.
     """
     results = results or scratch_path(spark, "backfilled")
     recomputed = win.backfill_window_stats(read_table(spark, tables_dir, "messages"),
                                            start, end)
     stored = q.latest_stored_stats(spark, tables_dir)
-    lo, hi = _epoch_ms(start), _epoch_ms(end)
-    st.replace_range(stored, recomputed, lo, hi).write.mode("overwrite").parquet(results)
-    back = spark.read.schema(schemas.WINDOW_STATS).parquet(results)
-    if lo is not None:
-        back = back.filter(F.col("window_end_ms") > F.lit(lo))
-    if hi is not None:
-        back = back.filter(F.col("window_end_ms") <= F.lit(hi))
-    return back
+    st.merge_window_stats(recomputed, stored).write.mode("overwrite").parquet(results)
+    back = spark.read.schema(schemas.WINDOW_STATS + ", source STRING").parquet(results)
+    return back.filter("source = 'new'").drop("source")
 
 
 def upsert_stored_stats(spark: SparkSession, tables_dir: str,
@@ -231,8 +217,9 @@ def print_console_report(spark: SparkSession, tables_dir: str,
 
 
 def _messages_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_record_stream(spark, Topic("parquet", tables_dir),
-                              file_filter="messages.parquet")
+    # A file source streams folders; the pattern matches the table as a file and as a folder.
+    sep = "" if tables_dir.endswith("/") else "/"
+    return read_record_stream(spark, Topic("parquet", f"{tables_dir}{sep}{{messages.parquet}}"))
 
 
 def analytics_job(spark: SparkSession, tables_dir: str) -> DataFrame:

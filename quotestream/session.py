@@ -59,8 +59,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Add this package to the executors' Python path, once per context.
 
-    A zip of the package is built under the checkpoint folder and added with
-    ``addPyFile``; an installation on the executors works without it.
+    A zip of the package is built in a temporary folder of the driver, and
+    ``addPyFile`` sends it from there, wherever the checkpoint folder is.
     """
     sc = spark.sparkContext
     app = sc.applicationId
@@ -68,11 +68,7 @@ def ship_package(spark: SparkSession) -> None:
         return
     _SHIPPED.add(app)
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = local_path(scratch_path(spark, "pyfiles"))
-    if "://" in target:
-        return
-    os.makedirs(target, exist_ok=True)
-    archive = os.path.join(target, "quotestream.zip")
+    archive = os.path.join(tempfile.mkdtemp(prefix="quotestream-pyfiles-"), "quotestream.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
         root = os.path.dirname(pkg_dir)
         for folder, _, files in os.walk(pkg_dir):

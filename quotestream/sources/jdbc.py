@@ -3,7 +3,7 @@
 Rows go first to a staging table written by Spark's JDBC writer in parallel
 (each task commits its partition in one transaction).  One transaction on
 the database then deletes the target rows whose keys are staged and inserts
-the distinct staged rows; only those two statements travel from the Spark
+one staged row per key; only those two statements travel from the Spark
 driver, never the data.  Exporting the same rows again, or retrying part of
 an export, therefore leaves one row per key.
 
@@ -35,6 +35,8 @@ class JdbcSettings:
     user: str | None = None
     password: str | None = None
     driver: str | None = None
+    #: Longest text that the database's VARCHAR holds; a longer one fails the export.
+    text_length: int = 32672
 
     @classmethod
     def from_conf(cls, spark: SparkSession) -> "JdbcSettings":
@@ -44,7 +46,8 @@ class JdbcSettings:
         return cls(url=url,
                    user=spark.conf.get(CONF_PREFIX + "user", None),
                    password=spark.conf.get(CONF_PREFIX + "password", None),
-                   driver=spark.conf.get(CONF_PREFIX + "driver", None))
+                   driver=spark.conf.get(CONF_PREFIX + "driver", None),
+                   text_length=int(spark.conf.get(CONF_PREFIX + "textLength", "32672")))
 
     def options(self) -> dict[str, str]:
         opts = {"url": self.url}
@@ -119,7 +122,7 @@ def _execute(spark: SparkSession, settings: JdbcSettings, statements: list[str])
 
 
 def upsert_table(df: DataFrame, settings: JdbcSettings, table: str, keys: list[str],
-                 text_columns: list[str] = (), text_length: int = 32672) -> None:
+                 text_columns: list[str] = ()) -> None:
     """Replace the target rows sharing ``keys`` with ``df``'s rows; add the rest.
 
     String keys and ``text_columns`` must never be null; they are stored as
@@ -131,31 +134,44 @@ def upsert_table(df: DataFrame, settings: JdbcSettings, table: str, keys: list[s
     strings = [f.name for f in out.schema.fields if isinstance(f.dataType, StringType)]
     varchar = [c for c in strings
                if c in keys or c in text_columns or c.endswith(NONFINITE_SUFFIX)]
-    types = _column_types(out, varchar, text_length)
+    types = _column_types(out, varchar, settings.text_length)
     base = {**settings.options()}
     writer_opts = dict(base, createTableColumnTypes=types) if types else base
     # Creates the target with the right columns when it does not exist yet.
     (out.limit(0).write.format("jdbc").options(**writer_opts)
      .option("dbtable", table).mode("append").save())
     stage = f"{table}_stage_{uuid.uuid4().hex[:12]}"
-    (out.write.format("jdbc").options(**writer_opts)
+    # A task that commits and then runs again stages its rows twice.  The ids
+    # tell such copies apart, so that one of each key is taken.
+    staged_types = ", ".join(x for x in (types, "stage_id VARCHAR(36)") if x)
+    (out.withColumn("stage_id", F.expr("uuid()")).write.format("jdbc")
+     .options(**dict(base, createTableColumnTypes=staged_types))
      .option("dbtable", stage).mode("overwrite").save())
     cols = ", ".join(f'"{c}"' for c in out.columns)
     match = " AND ".join(f's."{k}" = {table}."{k}"' for k in keys)
-    # Large-text columns cannot be compared, so only all-comparable rows are
-    # made distinct; each task commits its staged rows once either way.
-    distinct = "DISTINCT " if set(strings) <= set(varchar) else ""
+    by_key = ", ".join(f'"{k}"' for k in keys)
+    staged = ", ".join(f's."{c}"' for c in out.columns)
     try:
         _execute(spark, settings, [
             f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})",
-            f"INSERT INTO {table} ({cols}) SELECT {distinct}{cols} FROM {stage}",
+            f"INSERT INTO {table} ({cols}) SELECT {staged} FROM {stage} s JOIN "
+            f'(SELECT MIN("stage_id") AS one FROM {stage} GROUP BY {by_key}) k ON s."stage_id" = k.one',
         ])
     finally:
         _execute(spark, settings, [f"DROP TABLE {stage}"])
 
 
-def read_table(spark: SparkSession, settings: JdbcSettings, table: str) -> DataFrame:
-    """A table written by ``upsert_table``, with non-finite doubles restored."""
-    raw = (spark.read.format("jdbc").options(**settings.options())
-           .option("dbtable", table).load())
-    return _join_nonfinite(raw)
+def read_table(spark: SparkSession, settings: JdbcSettings, table: str,
+               split_on: str | None = None, parts: int = 8) -> DataFrame:
+    """A table written by ``upsert_table``, with non-finite doubles restored.
+
+    ``split_on`` names an integer column; its range is read in ``parts`` tasks.
+    """
+    reader = spark.read.format("jdbc").options(**settings.options())
+    if split_on:
+        bounds = f'(SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {table}) bounds'
+        low, high = reader.option("dbtable", bounds).load().first()
+        if low is not None and low < high:
+            reader = reader.options(partitionColumn=f'"{split_on}"', lowerBound=low, upperBound=high,
+                                    numPartitions=parts)
+    return _join_nonfinite(reader.option("dbtable", table).load())

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from compare import diff_multisets
 from quotestream import schemas
 from quotestream.operators import decode as dec
@@ -58,20 +60,20 @@ def test_producer_publishes_quotes_and_stores_failures(spark, data_root, tmp_pat
     assert decoded.filter("error is not null and error != 'bad_price'").count() == 0
 
 
-def test_backfill_replaces_only_its_range(spark, data_root, tmp_path):
+@pytest.mark.parametrize("span", [("2026-05-05 00:00:00", "2026-05-06 00:00:00"), (None, None)])
+def test_backfill_keeps_other_stored_windows(spark, data_root, tmp_path, span):
     d = os.path.join(data_root, "sf0.001")
-    start, end = "2026-05-05 00:00:00", "2026-05-06 00:00:00"
-    lo, hi = 1777939200000, 1778025600000
     out = str(tmp_path / "backfilled")
-    got = jobs.backfill_stored_stats(spark, d, start, end, results=out)
-    want = win.backfill_window_stats(read_table(spark, d, "messages"), start, end)
+    got = jobs.backfill_stored_stats(spark, d, *span, results=out)
+    want = win.backfill_window_stats(read_table(spark, d, "messages"), *span)
     assert not diff_multisets(_rows(got), _rows(want))
+    keys = ["name", "window_end_ms"]
     table = spark.read.schema(schemas.WINDOW_STATS).parquet(out)
-    stored = q.latest_stored_stats(spark, d).select(
-        "name", "window_end_ms", "quote_count", "price_avg")
-    outside = f"window_end_ms <= {lo} or window_end_ms > {hi}"
-    assert not diff_multisets(_rows(table.filter(outside)), _rows(stored.filter(outside)))
-    assert table.filter(f"not ({outside})").count() == want.count()
+    stored = q.latest_stored_stats(spark, d).select(*keys, "quote_count", "price_avg")
+    others = stored.join(want, keys, "left_anti")
+    assert others.count() > 0
+    assert not diff_multisets(_rows(table.join(want, keys, "left_anti").select(*others.columns)), _rows(others))
+    assert table.count() == others.count() + want.count()
 
 
 def test_backfill_defaults_equal_window_stats(spark, data_root, tmp_path):
