@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 from quotestream.llm import words
 
-#: No Gumbel noise drawn from a 53-bit uniform number exceeds this.
-_MOST_NOISE = 37.0
+#: Text worked on at once; its lattice takes some hundred times as many bytes.
+SLICE_BYTES = 1 << 19
 
 
 class Vocabulary(NamedTuple):
@@ -143,14 +143,16 @@ class _Lattice:
             total = top + np.log(np.add.reduceat(np.exp(value - np.repeat(top, spread)), first))
             rest[start[a:b][first]] = total
             score[a:b] = value - np.repeat(total, spread)
-        order = np.argsort(start, kind="stable")
+        # Longest first: that is the likeliest edge, so draws seldom look at a second one.
+        order = np.argsort(start[::-1], kind="stable")
+        order = len(order) - 1 - order
         self.start, self.piece, self.to = start[order], piece[order], to[order]
         self.chance, self.end = score[order], end
         self.first = np.searchsorted(self.start, np.arange(size + 1))
         below = np.cumsum(np.exp(self.chance))
-        own = below - np.repeat(np.r_[0, below][self.first[:-1]], np.diff(self.first))
-        #: Number of the byte plus the chance of its edges so far: one rising sequence for all bytes.
-        self.reach = self.start + np.minimum(own, 1.0)
+        #: Chance of an edge and of those before it at the same byte.
+        self.upto = below - np.repeat(np.r_[0, below][self.first[:-1]], np.diff(self.first))
+        self.upto[self.first[1:] - 1] = 2.0
         self.last = self.to == end[self.start]
 
 
@@ -165,8 +167,12 @@ def _draw(lattice: _Lattice, at: np.ndarray, keys: np.ndarray) -> tuple[np.ndarr
     at, count, steps, active = at.copy(), np.zeros(len(at) + 1, np.int64), [], np.arange(len(at))
     while len(active):
         here = at[active]
-        edge = np.searchsorted(lattice.reach, here + _noise(keys[active], len(steps)))
-        edge = np.minimum(edge, lattice.first[here + 1] - 1)
+        goal = _noise(keys[active], len(steps))
+        edge = lattice.first[here]
+        short = np.flatnonzero(lattice.upto[edge] < goal)
+        while len(short):
+            edge[short] += 1
+            short = short[lattice.upto[edge[short]] < goal[short]]
         steps.append((active, edge))
         count[active + 1] += 1
         at[active] = lattice.to[edge]
@@ -184,52 +190,55 @@ def _search(lattice: _Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], key:
 
     Each comes with its log-probability and perturbed score; the highest score
     of the segmentations not taken is returned last.
+
+    An open branch stands for all ways to leave a path at one byte by an edge
+    not tried there yet.  It has one score, the highest below any of them; once
+    it is taken, an edge is drawn by chance and the others stay open together.
     """
-    keys = words.mix(key + np.arange(1, 3, dtype=np.uint64))
-    root = float(-np.log(-np.log(_noise(keys[:1], 0)))[0])
-    # An open branch: score, number, edges before it, its edge, log-probability before it, its word.
-    heap: list[tuple] = [(-root, 0, np.empty(0, np.int64), -1, 0.0, 0)]
+    keys = words.mix(key + np.arange(1, 4, dtype=np.uint64))
     out: list[tuple[np.ndarray, float, float]] = []
-    pushed = 0
-    while heap and len(out) < len(fresh):
-        score, _, path, edge, logp, word = heapq.heappop(heap)
-        score, (edges, first) = -score, fresh[len(out)]
-        tail = edges
-        if edge >= 0:
-            path, logp = np.append(path, edge), logp + float(lattice.chance[edge])
-            tail = edges[first[word + 1]:]
-            if lattice.last[edge]:
-                word += 1
-            else:
-                tail = np.concatenate([_draw(lattice, lattice.to[edge:edge + 1], keys[1:] + np.uint64(len(out)))[0], tail])
+    # Score, number, edges before the branch, edges tried, log-probability before it, its word.
+    heap: list[tuple] = []
+    pushed, score, path, logp, word = 0, float(-np.log(-np.log(_noise(keys[:1], 0)))[0]), fresh[0][0][:0], 0.0, 0
+    while True:
+        edges, first = fresh[len(out)]
+        tail = edges[first[word]:]
+        if len(path) and not lattice.last[path[-1]]:
+            # The branch left its word half-way; the rest of the word is drawn first.
+            rest = _draw(lattice, lattice.to[path[-1:]], keys[1:2] + np.uint64(len(out)))[0]
+            tail = np.concatenate([rest, edges[first[word + 1]:]])
         chance = lattice.chance[tail]
         whole = np.concatenate([path, tail])
         out.append((whole, logp + float(chance.sum()), score))
-        wanted = len(fresh) - len(out) + 1
         before = logp + np.cumsum(chance) - chance
+        start = lattice.start[tail]
+        several = np.flatnonzero(lattice.first[start + 1] - lattice.first[start] > 1)
+        own = before[several] + np.log(np.maximum(-np.expm1(chance[several]), 1e-300))
+        noise = _noise(keys[:1] + several.astype(np.uint64) * np.uint64(64), len(out))
+        value = own - np.log(np.exp(np.minimum(own - score, 700.0)) - np.log(noise))
+        wanted = len(fresh) - len(out) + 1
         place = word + np.cumsum(lattice.last[tail]) - lattice.last[tail]
-        a, size = 0, 32
-        # Branches leave the path at every edge; later ones are too unlikely to be among the best.
-        while a < len(tail):
-            least = -heapq.nsmallest(wanted, heap)[-1][0] if len(heap) >= wanted else -np.inf
-            if before[a] + _MOST_NOISE < least:
-                break
-            taken = tail[a:a + size]
-            low = lattice.first[lattice.start[taken]]
-            n = lattice.first[lattice.start[taken] + 1] - low
-            at = np.repeat(np.arange(len(taken)), n)
-            other = np.arange(n.sum()) + np.repeat(low - np.cumsum(n) + n, n)
-            differs = other != taken[at]
-            at, other = at[differs], other[differs]
-            own = before[a + at] + lattice.chance[other]
-            noise = _noise(keys[:1] + np.uint64(1 + len(out)) + (np.arange(len(own)) + (a << 8)).astype(np.uint64) * np.uint64(64), 1)
-            value = own - np.log(np.exp(np.minimum(own - score, 700.0)) - np.log(noise))
-            for i in np.argsort(-value, kind="stable")[:wanted].tolist():
-                pushed += 1
-                heapq.heappush(heap, (-float(value[i]), pushed, whole[:len(path) + a + at[i]], int(other[i]),
-                                      float(before[a + at[i]]), int(place[a + at[i]])))
-            a, size = a + size, 2 * size
-    return out, -heap[0][0] if heap else -np.inf
+        best = np.argpartition(-value, wanted)[:wanted] if len(value) > wanted else np.arange(len(value))
+        for i in best.tolist():
+            at, pushed = int(several[i]), pushed + 1
+            heapq.heappush(heap, (-float(value[i]), pushed, whole[:len(path) + at], (int(tail[at]),),
+                                  float(before[at]), int(place[at])))
+        if not heap or len(out) == len(fresh):
+            return out, -heap[0][0] if heap else -np.inf
+        score, _, path, tried, logp, word = heapq.heappop(heap)
+        score, byte = -score, lattice.start[tried[0]]
+        left = np.setdiff1d(np.arange(lattice.first[byte], lattice.first[byte + 1]), tried)
+        upto = np.cumsum(np.exp(lattice.chance[left]))
+        luck = _noise(keys[2:] + np.uint64(pushed), len(out))[0]
+        edge = int(left[min(np.searchsorted(upto, luck * upto[-1]), len(left) - 1)])
+        if len(left) > 1:
+            own = logp + float(np.log(max(upto[-1] - np.exp(lattice.chance[edge]), 1e-300)))
+            noise = _noise(keys[2:] + np.uint64(pushed), len(out) + 64)[0]
+            pushed += 1
+            heapq.heappush(heap, (float(np.log(np.exp(min(own - score, 700.0)) - np.log(noise)) - own), pushed,
+                                  path, (*tried, edge), logp, word))
+        path, logp = np.append(path, edge), logp + float(lattice.chance[edge])
+        word += int(lattice.last[edge])
 
 
 def segment(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, samples: int) -> list[tuple[int, list, float]]:
@@ -277,7 +286,7 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_path)
-        for batch in words.slices(batches):
+        for batch in words.slices(batches, size=SLICE_BYTES):
             ids = batch.column(key)
             keys = ids.cast(pa.int64()).fill_null(0).to_numpy(zero_copy_only=False)
             rows, number, pieces, logs, inclusion = [], [], [], [], []

@@ -109,15 +109,16 @@ def runs(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(value[whole]), whole
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut batches so that each holds about ``SLICE_BYTES`` of text, or one longer row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+           ) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that each holds about ``size`` bytes of text, or one longer row."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_bytes(batch.column(batch.schema.get_field_index(column)))
         at = 0
         while at < batch.num_rows:
-            to = int(np.searchsorted(bounds, bounds[at] + SLICE_BYTES, side="right")) - 1
+            to = int(np.searchsorted(bounds, bounds[at] + size, side="right")) - 1
             to = min(max(to, at + 1), batch.num_rows)
             yield batch.slice(at, to - at)
             at = to
