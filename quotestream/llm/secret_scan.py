@@ -1,6 +1,6 @@
 """Find secrets in texts: candidate strings, then a random forest that removes false positives.
 
-A candidate is a long run of key characters that holds a digit and a letter.
+A candidate is a long run of key characters that holds a digit.
 The forest sees its length, its changes of character class, how much of it are
 words of the text around it, whether it stands in a path, and the words before
 it.  It learns from labelled findings: by default from candidates whose context
@@ -57,7 +57,7 @@ def candidates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``length`` in code points, ``features`` and ``label`` of every candidate.
 
     ``label`` is 1 after the name of a credential and an equals sign or colon, 0
-    for placeholders and for strings made of words of the text, else null.
+    for plain numbers, placeholders and strings made of words of the text, else null.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
@@ -69,7 +69,7 @@ def candidates(documents: DataFrame) -> DataFrame:
             for a, b in zip(start[long].tolist(), end[long].tolist()):
                 row = int(np.searchsorted(bounds, a, side="right")) - 1
                 own = data[a:b].tobytes().decode()
-                if own.isdigit() or not any(map(str.isdigit, own)) or not any(map(str.isalpha, own)):
+                if not any(map(str.isdigit, own)):
                     continue
                 if row != last:
                     text = data[bounds[row]:bounds[row + 1]].tobytes()
@@ -79,7 +79,7 @@ def candidates(documents: DataFrame) -> DataFrame:
                 others = known - set(re.findall(r"[a-z]{3,}", own.lower()))
                 seen = features(own, before, after, others)
                 label = None
-                if _PLACEHOLDER.search(own) or seen[4] > 0.5:
+                if own.isdigit() or _PLACEHOLDER.search(own) or seen[4] > 0.5:
                     label = 0.0
                 elif _CREDENTIAL.search(before):
                     label = 1.0
