@@ -109,6 +109,25 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
             .select(*messages.columns, "error"))
 
 
+# The layout of a producer that writes names unescaped: the last two fields hold
+# no quotation mark, so the name is whatever stands before them.
+_UNESCAPED_QUOTE = r'(?s)\A\{"name":"(.*)", "price":"([^"]*)", "time":"[^"]*"\}\z'
+
+
+def repair_rejected_messages(messages: DataFrame) -> DataFrame:
+    """Every rejected record, with name and price where only unescaped names broke its JSON.
+
+    ``repaired`` tells the recovered quotes from the remaining rejects, whose
+    name and price are null.  The name is taken character for character.
+    """
+    price = clean_price(F.regexp_extract("value", _UNESCAPED_QUOTE, 2))
+    repaired = F.coalesce(F.col("value").rlike(_UNESCAPED_QUOTE) & price.isNotNull(), F.lit(False))
+    return rejected_messages(messages).select(
+        "key", "ts", "partition", "offset", "error", repaired.alias("repaired"),
+        F.when(repaired, F.regexp_extract("value", _UNESCAPED_QUOTE, 1)).alias("name"),
+        F.when(repaired, price).alias("price"))
+
+
 def reject_counts(messages: DataFrame) -> DataFrame:
     """Number of records per decode outcome: ``valid`` or the reject reason."""
     d = decode_messages(messages.select("value"))

@@ -65,12 +65,12 @@ def extract_field(pages: DataFrame, tag: str, fragments: Sequence[str] = ()) ->
 
 
 def split_failed_quotes(pages: DataFrame, name_spec=NAME_SPEC,
-                        price_spec=PRICE_SPEC) -> DataFrame:
+                        price_spec=PRICE_SPEC, keep: Sequence[str] = ()) -> DataFrame:
     """Every fetch with its quote or its failure reason, and an ``ok`` flag.
 
     A fetch error is kept as it is; a page without the name element fails
     with ``no_name``, else one without the price element with ``no_price``.
-    Price text is not validated here.
+    Price text is not validated here.  ``keep`` names further columns to carry.
     """
     q = pages.withColumn(
         "_q", F.when(F.col("html").isNotNull(),
@@ -81,7 +81,7 @@ def split_failed_quotes(pages: DataFrame, name_spec=NAME_SPEC,
              .when(price.isNull(), F.lit(NO_PRICE)))
     ok = error.isNull()
     # A one-row generator keeps later filters above the scrape, so each page is parsed once.
-    return q.select("fetch_id", "symbol", "fetched_at", F.inline(F.array(F.struct(
+    return q.select("fetch_id", "symbol", "fetched_at", *keep, F.inline(F.array(F.struct(
         F.when(ok, name).alias("name"), F.when(ok, price).alias("price"),
         error.alias("error"), ok.alias("ok")))))
 

@@ -7,7 +7,7 @@ DataFrame over what was written.
 
 from __future__ import annotations
 
-import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quotestream import schemas
 from quotestream.operators import decode as dec
+from quotestream.operators import delivery as dlv
 from quotestream.operators import encode as enc
 from quotestream.operators import pages as pg
 from quotestream.operators import report as rep
@@ -23,11 +24,12 @@ from quotestream.operators import topic as tp
 from quotestream.operators import windows as win
 from quotestream.sources.console import print_lines
 from quotestream.plans import queries as q
-from quotestream.session import scratch_path
+from quotestream.session import ensure_utc, scratch_path
 from quotestream.sources import jdbc
-from quotestream.sources.tables import read_table
+from quotestream.sources.tables import read_table, table_path
 from quotestream.sources.topic import Topic, read_record_stream, read_records, write_records
 from quotestream.streaming import analytics as an
+from quotestream.streaming import closing
 
 WINDOW_STATS_TABLE = "WINDOW_STATS"
 QUOTES_TABLE = "QUOTES"
@@ -376,3 +378,82 @@ def ingest_restart(spark: SparkSession, tables_dir: str, period_seconds: int = 8
     _run_rounds(spark, rounds_df, symbols, fetcher, records, failures, checkpoint,
                 max(total - stop_after, 0))
     return _published(spark, records)
+
+
+def _table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    # The braces make the path a pattern, which matches the table as a file and as a folder.
+    folder, _, file = table_path(tables_dir, name).rpartition("/")
+    ensure_utc(spark)
+    return spark.readStream.schema(schemas.TABLES[name]).parquet(f"{folder}/{{{file}}}")
+
+
+REPAIRED = "key STRING, ts TIMESTAMP, partition INT, offset BIGINT, error STRING, name STRING, price DOUBLE"
+UNREPAIRED = "key STRING, ts TIMESTAMP, partition INT, offset BIGINT, error STRING"
+
+
+def deliver_repaired_messages(spark: SparkSession, tables_dir: str, repaired: str | None = None,
+                              remaining: str | None = None) -> DataFrame:
+    """Rejected records split into a table of recovered quotes and one of remaining rejects."""
+    repaired = repaired or scratch_path(spark, "repaired")
+    remaining = remaining or scratch_path(spark, "remaining-rejects")
+    rows = dec.repair_rejected_messages(read_table(spark, tables_dir, "messages")) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        rows.filter("repaired").drop("repaired").write.mode("overwrite").parquet(repaired)
+        (rows.filter("NOT repaired").drop("repaired", "name", "price")
+         .write.mode("overwrite").parquet(remaining))
+    finally:
+        rows.unpersist()
+    good = spark.read.schema(REPAIRED).parquet(repaired).withColumn("repaired", F.lit(True))
+    bad = spark.read.schema(UNREPAIRED).parquet(remaining).withColumn("repaired", F.lit(False))
+    return good.unionByName(bad, allowMissingColumns=True).select(
+        "key", "ts", "partition", "offset", "error", "repaired", "name", "price")
+
+
+def write_quote_history(spark: SparkSession, tables_dir: str, history: str | None = None) -> DataFrame:
+    """Every symbol's quotes in time order, written as a table and read back."""
+    history = history or scratch_path(spark, "quote-history")
+    rows = dlv.quote_history(read_table(spark, tables_dir, "live_messages"))
+    rows.write.mode("overwrite").parquet(history)
+    return spark.read.schema(rows.schema).parquet(history)
+
+
+def analytics_to_database(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The running consumer keeping its results in the results database, read back from there."""
+    out = an.AnalyticsOutput(partials=scratch_path(spark, "partials"),
+                             rejects=scratch_path(spark, "rejects"),
+                             database=results_database(spark),
+                             # A table of this run's own: the database may hold earlier runs' results.
+                             database_table=f"WINDOW_STATS_{uuid.uuid4().hex[:12]}".upper())
+    an.run_analytics(_messages_stream(spark, tables_dir), out, scratch_path(spark, "checkpoint"),
+                     trigger={"availableNow": True}, show_lines=False).awaitTermination()
+    return jdbc.read_table(spark, out.database, out.database_table, "window_end_ms").select(
+        "name", "window_end_ms", "quote_count", "price_avg")
+
+
+def publish_polled_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The producer run over the polled pages round by round; returns the records published."""
+    from quotestream.streaming import ingest as ing
+    records, failures = scratch_path(spark, "stock"), scratch_path(spark, "failed-fetches")
+    ing.run_page_ingest(_table_stream(spark, tables_dir, "polled_pages"), records, failures,
+                        scratch_path(spark, "checkpoint"), {"availableNow": True}).awaitTermination()
+    return spark.read.schema("key STRING, value STRING").parquet(records).select("key", "value")
+
+
+def print_windows_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer on arrival time: both lines of each window printed once, when it closes."""
+    marks, report = scratch_path(spark, "time-marks"), scratch_path(spark, "closed-windows")
+    checkpoint = scratch_path(spark, "checkpoint")
+    closing.mark_time(spark, marks)
+
+    def consume() -> None:
+        closing.run_printed_windows(_table_stream(spark, tables_dir, "live_messages"), marks, report,
+                                    checkpoint, {"availableNow": True}).awaitTermination()
+
+    consume()
+    # The clock runs on after the last record, which closes the windows still open.
+    last = read_table(spark, tables_dir, "live_messages").agg(F.max("appended_at").alias("appended_at"))
+    closing.mark_time(spark, marks, last.select(
+        (F.col("appended_at") + F.expr(f"INTERVAL {closing.WINDOW_SECONDS} SECONDS")).alias("appended_at")))
+    consume()
+    return spark.read.schema(closing.CLOSED_WINDOWS).parquet(report).drop("batch_id")

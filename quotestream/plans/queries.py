@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotestream.operators import decode as dec
+from quotestream.operators import delivery as dlv
 from quotestream.operators import encode as enc
 from quotestream.operators import pages as pg
 from quotestream.operators import report as rep
@@ -342,3 +343,16 @@ def ingest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Window results of scraped pages by fetch time."""
     return enc.page_window_stats(ingest_job(spark, tables_dir))
+
+
+# From polling rounds to the topic
+
+def delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scraped quotes that reached the topic not at all or more than once, and unexplained records."""
+    return dlv.delivery_audit(read_table(spark, tables_dir, "polled_pages"),
+                              read_table(spark, tables_dir, "live_messages"))
+
+
+def polling_rounds(spark: SparkSession, tables_dir: str, period_seconds: int = 10) -> DataFrame:
+    """Fetches, failures and punctuality of each polling round."""
+    return dlv.polling_rounds(read_table(spark, tables_dir, "polled_pages"), period_seconds)

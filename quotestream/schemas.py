@@ -33,12 +33,20 @@ REJECTS = (
     "key STRING, value STRING, ts TIMESTAMP, partition INT, offset BIGINT, error STRING"
 )
 
+# Page fetches with the time their polling round was due.
+POLLED_PAGES = QUOTE_PAGES + ", round_at TIMESTAMP"
+
+# Topic records with the time each reached the topic.
+LIVE_MESSAGES = MESSAGES + ", appended_at TIMESTAMP"
+
 TABLES = {
     "messages": MESSAGES,
     "quote_pages": QUOTE_PAGES,
     "raw_quotes": RAW_QUOTES,
     "watchlist_lines": WATCHLIST_LINES,
     "stored_stats": STORED_STATS,
+    "polled_pages": POLLED_PAGES,
+    "live_messages": LIVE_MESSAGES,
 }
 
 MESSAGES_COLUMNS = ["key", "value", "ts", "partition", "offset"]

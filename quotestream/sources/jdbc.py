@@ -122,12 +122,13 @@ def _execute(spark: SparkSession, settings: JdbcSettings, statements: list[str])
 
 
 def upsert_table(df: DataFrame, settings: JdbcSettings, table: str, keys: list[str],
-                 text_columns: list[str] = ()) -> None:
+                 text_columns: list[str] = (), index_keys: bool = False) -> None:
     """Replace the target rows sharing ``keys`` with ``df``'s rows; add the rest.
 
     String keys and ``text_columns`` must never be null; they are stored as
     ``VARCHAR`` so they can be compared.  Other text is stored as the
-    database's large-text type.
+    database's large-text type.  ``index_keys`` indexes the staged keys, which
+    must then be short enough for an index.
     """
     spark = df.sparkSession
     out = _split_nonfinite(df)
@@ -151,7 +152,12 @@ def upsert_table(df: DataFrame, settings: JdbcSettings, table: str, keys: list[s
     match = " AND ".join(f's."{k}" = {table}."{k}"' for k in keys)
     by_key = ", ".join(f'"{k}"' for k in keys)
     staged = ", ".join(f's."{c}"' for c in out.columns)
+    # Without an index, a database may compare every staged row with every other.
+    indexes = [f'CREATE INDEX {stage}_i ON {stage} ("stage_id")']
+    if index_keys:
+        indexes.append(f"CREATE INDEX {stage}_k ON {stage} ({by_key})")
     try:
+        _execute(spark, settings, indexes)
         _execute(spark, settings, [
             f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {stage} s WHERE {match})",
             f"INSERT INTO {table} ({cols}) SELECT {staged} FROM {stage} s JOIN "

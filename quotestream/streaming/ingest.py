@@ -137,3 +137,31 @@ def run_ingest(rounds: DataFrame, symbols: DataFrame, fetcher: Fetcher,
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start()
+
+
+def publish_pages(batch: DataFrame, batch_id: int, records_path: str, failures_path: str,
+                  zone: str = DEFAULT_ZONE) -> None:
+    """Scrape one batch of polled pages; publish its quotes round by round, store its failures."""
+    split = split_failed_quotes(batch, keep=("round_at",)).persist()
+    try:
+        (split.filter("ok").withColumn("_time", capture_time("fetched_at", zone))
+         .select(F.col("symbol").alias("key"), payload(time="_time").alias("value"),
+                 F.col("fetched_at").alias("ts"), "round_at")
+         .repartitionByRange("round_at", "ts").sortWithinPartitions("round_at", "ts")
+         .write.mode("overwrite").parquet(_path(records_path, batch_id)))
+        (split.filter("NOT ok").select("round_at", "symbol", "fetched_at", "error")
+         .write.mode("overwrite").parquet(_path(failures_path, batch_id)))
+    finally:
+        split.unpersist()
+
+
+def run_page_ingest(pages: DataFrame, records_path: str, failures_path: str, checkpoint: str,
+                    trigger: dict | None = None):
+    """Start the producer over a stream of polled pages; returns the query.
+
+    Each batch has its own folder, overwritten when the batch is run again: a
+    stop at any point and a new start neither lose nor repeat a quote.
+    """
+    writer = (pages.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda b, bid: publish_pages(b, bid, records_path, failures_path)))
+    return (writer.trigger(**trigger) if trigger else writer).start()
