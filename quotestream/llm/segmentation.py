@@ -271,10 +271,10 @@ def segment(vocabulary: Vocabulary, texts: pa.Array, keys: np.ndarray, samples:
 
 
 def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2,
-                         key: str = "doc_id") -> DataFrame:
+                         key: str = "doc_id", columns: tuple[str, ...] = ()) -> DataFrame:
     """Up to ``samples`` different segmentations of every text, drawn without replacement.
 
-    Returns the key column, ``sample`` (from 0, in the order drawn), ``pieces``
+    Returns the key column, the other ``columns`` named, ``sample`` (from 0, in the order drawn), ``pieces``
     (ids), ``log_prob`` and ``log_inclusion``, the logarithm of the probability
     that the segmentation scores above all that were not drawn, which weights
     estimates from the samples.  A text with fewer segmentations gives them all,
@@ -282,7 +282,8 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2
     depend on the text and its key only; a null key counts as 0.
     """
     documents.sparkSession.sparkContext.addFile(model_path)
-    kind = dict(documents.dtypes)[key]
+    kinds = dict(documents.dtypes)
+    own_columns = (key, *columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_path)
@@ -299,13 +300,14 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2
                     inclusion.append(_log_inclusion(logp - after))
             sizes = np.concatenate([[0], np.cumsum([len(p) for p in pieces])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows)), pa.array(number, pa.int32()),
+                [*(batch.column(c).take(pa.array(rows)) for c in own_columns), pa.array(number, pa.int32()),
                  pa.ListArray.from_arrays(pa.array(sizes), pa.array(np.concatenate(pieces).astype(np.int32))),
                  pa.array(logs, pa.float64()), pa.array(inclusion, pa.float64())],
-                names=[key, "sample", "pieces", "log_prob", "log_inclusion"])
+                names=[*own_columns, "sample", "pieces", "log_prob", "log_inclusion"])
 
-    return documents.select(key, "text").mapInArrow(
-        run, f"`{key}` {kind}, sample int, pieces array<int>, log_prob double, log_inclusion double")
+    return documents.select(*own_columns, "text").mapInArrow(
+        run, ", ".join(f"`{c}` {kinds[c]}" for c in own_columns)
+        + ", sample int, pieces array<int>, log_prob double, log_inclusion double")
 
 
 def _log_inclusion(margin: float) -> float:
