@@ -1,11 +1,13 @@
-"""Find licence notices in texts: named phrases, and lines that hold most of a known notice.
-
-The second part is an exact set-similarity join between the lines of all texts
-and notice templates.  Tokens are ordered by how many texts hold them, rarest
-first.  A line that contains the wanted share of a template must hold one of
-the template's rarest tokens (its prefix); the number of tokens (length filter)
-and the places of the first shared token in both orders (position filter) rule
-out most other lines, and the rest is counted.  Everything runs as Spark SQL.
+"""Find licence notices in texts: named phrases, and blocks that hold most of a known notice.
+
+The second part is an exact set-similarity join between the blocks of all texts
+and notice templates.  A block is a line with the words that follow it, as many
+as a notice can have there, so a notice may be wrapped anywhere.  Tokens are
+ordered by how many texts hold them, rarest first.  A block that contains the
+wanted share of a template must hold one of the template's rarest tokens (its
+prefix); the number of tokens (length filter) and the places of the first shared
+token in both orders (position filter) rule out most other blocks, and the rest
+is counted.  Everything runs as Spark SQL.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ TEMPLATES = (
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted"),
     ("mpl", "subject to the terms of the mozilla public license v 2 0"),
 )
+#: Words of a notice that can stand after the line it begins in.
+_FOLLOWING = max(len(text.split()) for _, text in TEMPLATES) - 1
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -71,13 +75,22 @@ def _templates(documents: DataFrame, share: float) -> list[dict]:
 
 
 def notice_lines(documents: DataFrame, share: float = 0.8) -> DataFrame:
-    """``doc_id``, ``line`` (from 0), ``label`` and ``score`` of every line with ``share`` of a template's tokens."""
+    """``doc_id``, ``line``, ``label`` and ``score`` of every block with ``share`` of a template's tokens.
+
+    ``line`` is where the block begins, counted from 0 over the lines that have words.
+    """
     *templates, known = _templates(documents, share)
     order = F.array(*map(F.lit, known["order"]))
     rare = sorted({w for t in templates for w in t["prefix"]})
     lines = documents.where(F.col("text").rlike("(?i)" + "|".join(rare))).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-    held = lines.select("doc_id", "line", F.array_intersect(order, _words(F.col("text"))).alias("held"))
+        "doc_id", F.filter(F.transform(F.split("text", "\n"), _words), lambda own: F.size(own) > 0).alias("lines"))
+    heads = lines.withColumn("heads", F.transform("lines", lambda own: F.slice(own, 1, _FOLLOWING)))
+
+    def block(own: Column, i: Column) -> Column:
+        after = F.flatten(F.slice("heads", i + 2, F.lit(_FOLLOWING)))
+        return F.array_intersect(order, F.concat(own, F.slice(after, 1, _FOLLOWING)))
+
+    held = heads.select("doc_id", F.posexplode(F.transform("lines", block)).alias("line", "held"))
     probes = held.where(F.arrays_overlap("held", F.array(*map(F.lit, rare)))).select(
         "doc_id", "line", "held", F.posexplode("held").alias("at", "token"))
     index = documents.sparkSession.range(1).select(F.inline(F.array(*(
@@ -100,7 +113,7 @@ def scan_licenses(documents: DataFrame, share: float = 0.8) -> DataFrame:
     Returns ``doc_id``, ``n_words``, ``n_base`` (places of a phrase),
     ``first_word`` and ``last_word`` (smallest and largest start of one, null
     without any), ``base_labels``, ``labels`` (those of notices too) and
-    ``score``, the largest share of a template in one line (0 below ``share``).
+    ``score``, the largest share of a template in one block (0 below ``share``).
     A null text is empty.  Rows with a null ``doc_id`` get phrase labels only.
     """
     documents = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))

@@ -4,6 +4,15 @@ import re
 
 from quotestream.llm import license_scan
 
+BSD = """All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+MPL = """# This Source Code Form is subject to the terms of the Mozilla Public
+# License, v. 2.0. If a copy of the MPL was not distributed with this
+# file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
 TEXTS = [None, "", "The MIT License and the mit-license.", "Apache LICENSE, MIT", "GNU General Public License",
          "general public\nlicense mit license", "é mit éx license", "Licensed under CC BY-NC 4.0.",
          "Copy.\nRedistribution and use in source and binary forms, with or without modification", "license " * 5,
@@ -16,8 +25,10 @@ def plain(text):
     places = sorted((i, label) for phrase, label in license_scan.PHRASES.items()
                     for i in range(len(words)) if tuple(words[i:i + len(phrase)]) == phrase)
     more, score = set(), 0.0
-    for line in lower.split("\n"):
-        held = set(re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line))
+    lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line) for line in lower.split("\n")]
+    longest = max(len(notice.split()) for _, notice in license_scan.TEMPLATES)
+    for i, line in enumerate(lines):
+        held = set(line + sum(lines[i + 1:], [])[:longest - 1])
         for label, notice in license_scan.TEMPLATES:
             tokens = set(notice.split())
             if 10 * len(tokens & held) >= 8 * len(tokens):
@@ -33,3 +44,8 @@ def test_same_as_plain_scan(spark):
     got = {r.doc_id: tuple(r)[1:] for r in license_scan.scan_licenses(docs).collect()}
     assert got == {i: plain(t) for i, t in enumerate(TEXTS)}
     assert license_scan.scan_licenses(docs.limit(0)).collect() == []
+
+
+def test_finds_wrapped_notices(spark):
+    docs = spark.createDataFrame([(0, BSD), (1, MPL)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "bsd", 1: "mpl"}
