@@ -1,6 +1,8 @@
 """Find secrets in texts: candidate strings, then a random forest that removes false positives.
 
-A candidate is a long run of key characters that holds a digit.
+A candidate is what stands after the name of a credential and an equals sign or
+colon, whatever it looks like, or else a long run of key characters that holds a
+digit.
 The forest sees its length, its changes of character class, how much of it are
 words of the text around it, whether it stands in a path, and the words before
 it.  It learns from labelled findings: by default from candidates whose context
@@ -27,7 +29,13 @@ MIN_LENGTH = 16
 LEARN_FINDINGS = 20_000
 _KEY_BYTE = np.zeros(256, dtype=bool)
 _KEY_BYTE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-")] = True
-_CREDENTIAL = re.compile(r"(?i)(token|secret|passw(or)?d|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]\s*[\"']?$")
+#: The name of a credential and its value: all up to the closing quote, or without quotes up to the next space.
+#: The value is only looked at, as it may be the next name (``credentials:`` above ``password: ...``).
+_CREDENTIAL = re.compile(
+    rb"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]+>?\s*"
+    rb"(?=\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"']\S*))")
+#: Closing punctuation after a value without quotes.
+_CLOSING = b",;)]}>\"'"
 _PLACEHOLDER = re.compile(r"(?i)example|placeholder|your|xxxx|0000|1234|test|dummy")
 _NEIGHBOURS = 16
 
@@ -37,7 +45,8 @@ def features(candidate: str, before: str, after: str, known: set[str]) -> list[f
     kinds = [("d" if c.isdigit() else "l" if c.islower() else "u" if c.isupper() else "s") for c in candidate]
     size = len(candidate)
     parts = re.findall(r"[a-z]{3,}", candidate.lower())
-    chance = np.bincount(np.frombuffer(candidate.encode(), np.uint8)) / size
+    coded = np.frombuffer(candidate.encode(), np.uint8)
+    chance = np.bincount(coded) / len(coded)
     chance = chance[chance > 0]
     neighbours = [0.0] * _NEIGHBOURS
     for word in re.findall(r"[a-z]+|[=:/]", before.lower())[-3:]:
@@ -53,23 +62,49 @@ def hash_text(word: str) -> int:
     return int.from_bytes(word.encode()[:8], "little")
 
 
+def _values(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of every value after the name of a credential; none crosses the end of a row or another one."""
+    text, out = data.tobytes(), []
+    for first, last in zip(bounds.tolist(), bounds[1:].tolist()):
+        before = first
+        for found in _CREDENTIAL.finditer(text, first, last):
+            start, end = found.span(found.lastindex)
+            if found.lastindex == 3:
+                end = start + len(found[3].rstrip(_CLOSING))
+            if start < before:
+                out[-1] = (out[-1][0], max(before, end))
+            elif start < end:
+                if out and found.start() == out[-1][0]:
+                    out.pop()
+                out.append((start, end))
+            before = max(before, end)
+    return out
+
+
 def candidates(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``start`` and ``length`` in code points, ``features`` and ``label`` of every candidate.
 
-    ``label`` is 1 after the name of a credential and an equals sign or colon, 0
-    for plain numbers, placeholders and strings made of words of the text, else null.
+    ``label`` is 0 for placeholders, strings made of words of the text and plain
+    numbers, and 1 for others with a digit after the name of a credential and an
+    equals sign or colon.  It is null for all that the context does not settle,
+    such as a number or a word after such a name.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
             data, bounds = words.text_bytes(batch.column("text"))
-            start, end = words.stretches(_KEY_BYTE[data], bounds)
+            values, inside = _values(data, bounds), _KEY_BYTE[data]
+            for a, b in values:
+                inside[a:b] = False
+            start, end = words.stretches(inside, bounds)
             long = end - start >= MIN_LENGTH
+            spans = [(a, b, False) for a, b in zip(start[long].tolist(), end[long].tolist())]
             out: dict[str, list] = {k: [] for k in ("doc_id", "start", "length", "features", "label")}
             ids, last, known = batch.column("doc_id"), -1, set()
-            for a, b in zip(start[long].tolist(), end[long].tolist()):
+            for a, b, named in sorted(spans + [(a, b, True) for a, b in values]):
                 row = int(np.searchsorted(bounds, a, side="right")) - 1
-                own = data[a:b].tobytes().decode()
-                if not any(map(str.isdigit, own)):
+                own = data[a:b].tobytes().decode("utf-8", "replace")
+                digit = any(map(str.isdigit, own))
+                if not digit and not named:
                     continue
                 if row != last:
                     text = data[bounds[row]:bounds[row + 1]].tobytes()
@@ -79,13 +114,13 @@ def candidates(documents: DataFrame) -> DataFrame:
                 others = known - set(re.findall(r"[a-z]{3,}", own.lower()))
                 seen = features(own, before, after, others)
                 label = None
-                if own.isdigit() or _PLACEHOLDER.search(own) or seen[4] > 0.5:
+                if _PLACEHOLDER.search(own) or seen[4] > 0.5 or own.isdigit() and not named:
                     label = 0.0
-                elif _CREDENTIAL.search(before):
+                elif named and digit and not own.isdigit():
                     label = 1.0
                 out["doc_id"].append(ids[row].as_py())
                 out["start"].append(int(np.count_nonzero((data[bounds[row]:a] & 0xC0) != 0x80)))
-                out["length"].append(b - a)
+                out["length"].append(int(np.count_nonzero((data[a:b] & 0xC0) != 0x80)))
                 out["features"].append(seen)
                 out["label"].append(label)
             yield pa.RecordBatch.from_arrays(

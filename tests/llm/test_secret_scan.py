@@ -25,3 +25,23 @@ def test_finds_invented_keys_and_leaves_the_rest(spark):
     clean = {r.doc_id: r.text for r in secret_scan.redact(docs, found).collect()}
     assert clean == {i: t and t.replace(truth.get(i, "\0"), "<secret>") for i, t in texts.items()}
     assert secret_scan.find_secrets(docs.limit(3)).collect() == []
+
+
+def test_judges_every_value_after_a_credential_name(spark):
+    # All passwords and keys here are made up for the test.
+    rng = random.Random(7)
+    values = {0: 'password: "Tr0ub4dor3"', 1: "api_key = QwErTyUiOpAsDfGhJkLz", 2: "passwd='pä$$ w,rd'", 3: "{token:x9!}",
+              4: "Secret=é", 5: "access_key=abcDEF123456789012345", 6: "credentials:\n  password: hunter-two",
+              7: "secret=token=abc"}
+    want = {0: "Tr0ub4dor3", 1: "QwErTyUiOpAsDfGhJkLz", 2: "pä$$ w,rd", 3: "x9!", 4: "é", 5: "abcDEF123456789012345",
+            6: "hunter-two", 7: "token=abc"}
+    rows = [(i, f"é some text {v} and more") for i, v in values.items()]
+    for i in range(10, 100):
+        key = "".join(rng.choices("abcdefghijkmnpqrstuvwxyzABCDEFGH23456789", k=rng.randint(8, 40)))
+        rows.append((i, f'alpha bravo password: "{key}" end' if i % 2 else "alpha bravo alpha-bravo-2024 " + "9" * 20))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = secret_scan.find_secrets(docs).where("doc_id < 10").collect()
+    texts = dict(rows)
+    assert {r.doc_id: texts[r.doc_id][r.start:r.start + r.length] for r in found} == want
+    assert len(found) == len(want)
+    assert {0, 1} <= {r.doc_id for r in found if r.secret}
