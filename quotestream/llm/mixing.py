@@ -6,37 +6,68 @@ ceil(k/w).  Taking the ready block with the earliest deadline for each slot
 meets all deadlines, so at any point each source is less than one block away
 from its share, until the first source runs out; the others then keep their
 proportions to each other.
+
+Slots are worked out period by period, each one on its own where it is needed.
+A period has a whole number of slots for each source; what rounding leaves over
+is carried into the next period, by the same rule.  Both roundings together stay
+below two slots at any length, so a slot holds half a block.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count, islice
+from math import isqrt
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def schedule(shares: dict[str, int]) -> dict[str, list[int]]:
-    """Slots of each source's blocks in one period, whose length is the sum of the shares."""
-    period = sum(shares.values())
+def _turns(shares: dict[str, int]) -> Iterator[str]:
+    """The source of every slot, without end."""
+    total = sum(shares.values())
     waiting = [(0, name, 0) for name in sorted(shares)]
     ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {name: [] for name in shares}
-    for slot in range(period):
+    for slot in count():
         while waiting and waiting[0][0] <= slot:
             _, name, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(k + 1) * period // shares[name]), name, k))
+            heapq.heappush(ready, (-(-(k + 1) * total // shares[name]), name, k))
         _, name, k = heapq.heappop(ready)
+        yield name
+        heapq.heappush(waiting, ((k + 1) * total // shares[name], name, k + 1))
+
+
+def schedule(shares: dict[str, int]) -> dict[str, list[int]]:
+    """Slots of each source's blocks in one period, whose length is the sum of the shares."""
+    slots: dict[str, list[int]] = {name: [] for name in shares}
+    for slot, name in enumerate(islice(_turns({k: n for k, n in shares.items() if n}), sum(shares.values()))):
         slots[name].append(slot)
-        if k + 1 < shares[name]:
-            heapq.heappush(waiting, ((k + 1) * period // shares[name], name, k + 1))
     return slots
 
 
-def whole_shares(weights: dict[str, float], period: int) -> dict[str, int]:
-    """Weights as whole numbers of slots, at least one each, that sum to about ``period``."""
-    total = sum(weights.values())
-    return {name: max(1, round(period * weight / total)) for name, weight in weights.items()}
+@lru_cache(maxsize=64)
+def _places(shares: tuple[int, ...]) -> list[np.ndarray]:
+    """The schedule of one period by the number of the source."""
+    slots = schedule({f"{i:09}": n for i, n in enumerate(shares)})
+    return [np.array(own, np.int64) for own in slots.values()]
+
+
+def slots_before(shares: list[int], period: int, periods: int) -> np.ndarray:
+    """Slots of each source (column) before each period (row), always less than one away from its share."""
+    total = sum(shares)
+    whole, rest = zip(*(divmod(share * period, total) for share in shares))
+    spare = sum(rest) // total
+    turns = _turns({f"{i:09}": n for i, n in enumerate(rest) if n}) if spare else iter(())
+    out = np.zeros((periods + 1, len(shares)), np.int64)
+    out[1:] = whole
+    for row in out[1:]:
+        for name in islice(turns, spare):
+            row[int(name)] += 1
+    return out.cumsum(axis=0)
 
 
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16,
@@ -46,8 +77,11 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     Sorting by both gives the mixed order; documents of a source come in a
     fixed pseudo-random order.  ``weights`` are target shares by source, by
     default the square root of each source's number of documents; a source
-    without a weight gets the smallest one.  Shares are rounded to 1/``period``.
-    A null source counts as the source ''.  Only the list of sources with their
+    without a weight gets the smallest one.  Until the first source runs out,
+    each is less than ``block_rows`` documents (two, if that is 1) away from its
+    share at any point.  ``period`` is the least number of slots planned at once;
+    it grows with the root of the corpus.  A null source counts as the source
+    ''.  Only the list of sources with their
     counts passes through the driver.  Every row comes back once.
     """
     spark = documents.sparkSession
@@ -64,17 +98,38 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     if weights is None:
         weights = {name: n ** 0.5 for name, n in sizes.items()}
     least = min(weights.values())
-    shares = whole_shares({name: weights.get(name, least) for name in sizes}, max(period, 16 * len(sizes)))
-    length = sum(shares.values())
-    plan = spark.createDataFrame([(name, slots) for name, slots in schedule(shares).items()],
-                                 "mix_source string, mix_slots array<int>")
+    names, half = sorted(sizes), max(1, block_rows // 2)
+    given = [weights.get(name, least) for name in names]
+    # Whole numbers, so that no rounding adds up.
+    shares = [max(1, round(weight / sum(given) * 2 ** 53)) for weight in given]
+    total = sum(shares)
+    until = min(-(-sizes[name] // half) * total // share for name, share in zip(names, shares)) + 1
+    length = max(period, 16 * len(names), isqrt(until))
+    before_period = slots_before(shares, length, -(-until // length))
+
+    def place(source: pd.Series, turn: pd.Series) -> pd.Series:
+        out = np.empty(len(turn), np.int64)
+        turns = turn.to_numpy()
+        for name, at in source.groupby(source).indices.items():
+            i = names.index(name)
+            own, k = before_period[:, i], turns[at]
+            # After the first source has run out, the others go on at their own pace.
+            late = (len(own) - 1) * length + (k - own[-1] + 0.5) * (total / shares[i])
+            slot = np.minimum(late, 2.0 ** 62).astype(np.int64)
+            which = np.searchsorted(own, k, side="right") - 1
+            for p in np.unique(which[which < len(own) - 1]).tolist():
+                here = which == p
+                counts = tuple((before_period[p + 1] - before_period[p]).tolist())
+                slot[here] = p * length + _places(counts)[i][k[here] - own[p]]
+            out[at] = slot
+        return pd.Series(out)
+
     within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_hash", "doc_id")
     ranked = (documents.withColumns({"mix_source": own, "mix_hash": hashed,
                                      "mix_part": F.pmod(hashed, F.lit(parts))})
               .withColumn("mix_row", F.row_number().over(within) - 1)
-              .join(offsets, ["mix_source", "mix_part"]).join(plan, "mix_source"))
+              .join(offsets, ["mix_source", "mix_part"]))
     row = F.col("mix_from") + F.col("mix_row")
-    block, turn = F.floor(row / block_rows), F.size("mix_slots")
-    slot = F.floor(block / turn) * length + F.get("mix_slots", (block % turn).cast("int"))
-    return ranked.select(*(F.col(f"`{c}`") for c in documents.columns), slot.cast("long").alias("mix_slot"),
-                         (row % block_rows).cast("long").alias("mix_row"))
+    slot = F.pandas_udf(place, "long")("mix_source", F.floor(row / half).cast("long"))
+    return ranked.select(*(F.col(f"`{c}`") for c in documents.columns), slot.alias("mix_slot"),
+                         (row % half).cast("long").alias("mix_row"))

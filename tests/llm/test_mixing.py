@@ -1,5 +1,6 @@
 """Every stretch of the mix holds each source's share, less than one block off."""
 
+import numpy as np
 import pytest
 
 from quotestream.llm import mixing
@@ -23,3 +24,22 @@ def test_mix_keeps_rows_and_shares(spark):
     for upto in range(0, 900, 7):
         assert abs(sum(r.source == "hot" for r in order[:upto]) - 0.4 * upto) <= 4 + 4
     assert mixing.mix_sources(docs.limit(0)).collect() == []
+
+
+def test_mix_keeps_the_given_weights_over_many_periods(spark):
+    weights = {"a": 0.61834, "b": 0.37126, "c": 0.0101, "d": 0.0003}
+    docs = spark.range(120_000).selectExpr(
+        "id as doc_id", "case when id % 100 < 58 then 'a' when id % 100 < 95 then 'b' "
+        "when id % 100 < 98 then 'c' else 'd' end as source")
+    out = mixing.mix_sources(docs, weights, block_rows=4, period=50).orderBy("mix_slot", "mix_row").toPandas()
+    assert not out.duplicated(["mix_slot", "mix_row"])[:110_000].any()
+    upto = np.arange(1, 110_001)
+    for name, weight in weights.items():
+        assert np.abs((out.source[:110_000] == name).cumsum() - weight * upto).max() < 4
+
+
+def test_counts_before_periods_stay_within_one_slot():
+    shares = [5_000_011, 3_000_017, 999_983, 101, 1]
+    before = mixing.slots_before(shares, 1000, 20_000)
+    wanted = np.outer(np.arange(20_001) * 1000, np.array(shares) / sum(shares))
+    assert (before.sum(axis=1) == np.arange(20_001) * 1000).all() and np.abs(before - wanted).max() < 1
