@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 from quotestream.llm import words
 
 FEATURES = 1 << 14
-#: Labelled texts to learn from, about this many for each language, and their total size at most.
+#: Different labelled texts to learn from, about this many for each language.
 TEXTS_PER_LANGUAGE = 600
-#: Longest labelled text to learn from, in characters; prediction reads whole texts.
-LEARN_CHARS = 20_000
 
 
 class Model(NamedTuple):
@@ -105,8 +103,10 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
     """Learn from ``text`` and ``lang``; rows without either are ignored.
 
     Document frequencies count all labelled texts.  The regression learns from
-    a sample bounded by ``texts_per_language``, chosen by the hash of the text,
-    in one task.
+    about ``texts_per_language`` different texts of each language, chosen by
+    their hash, or from all if there are fewer; copies count once.  Other tasks
+    turn these texts into features, so the one that learns gets no more than
+    ``FEATURES`` small numbers for a text of any length.
     """
     labelled = labelled.select("text", "lang").where("lang is not null and text rlike '\\\\p{L}'")
 
@@ -125,29 +125,46 @@ def train(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) ->
         held[feature] = n
     idf = np.log((1 + held[-1]) / (1 + held[:-1])) + 1
 
-    sizes = labelled.groupBy("lang").count().withColumn("share", texts_per_language / F.col("count"))
+    hashed = labelled.withColumn("hash", F.xxhash64("text"))
+    sizes = hashed.select("lang", "hash").distinct().groupBy("lang").count().withColumn(
+        "share", texts_per_language / F.col("count"))
     languages = sorted(r.lang for r in sizes.select("lang").collect())
     if not languages:
         return Model([], idf, np.zeros((FEATURES, 0)), np.zeros(0), 1.0)
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.col("share") * 1_000_000
-    sample = labelled.join(F.broadcast(sizes), "lang").where(chosen).select(
-        F.substring("text", 1, LEARN_CHARS).alias("text"), "lang")
+    chosen = F.pmod("hash", F.lit(1_000_000)) < F.col("share") * 1_000_000
+    sample = hashed.join(F.broadcast(sizes), "lang").where(chosen).groupBy("lang", "hash").agg(
+        F.first("text").alias("text"))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.slices(batches):
+            features, values = [], []
+            for text in batch.column("text").to_pylist():
+                at, value = _counts(text)
+                value = value * idf[at]
+                features.append(at.astype(np.int16))
+                values.append((value / np.sqrt(value @ value)).astype(np.float32))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("lang"), batch.column("hash"), pa.array(features, pa.list_(pa.int16())),
+                 pa.array(values, pa.list_(pa.float32()))], names=["lang", "hash", "features", "values"])
+
+    described = sample.select("lang", "hash", "text").mapInArrow(
+        describe, "lang string, hash long, features array<short>, values array<float>")
 
     def learn(table: pa.Table) -> pa.Table:
-        order = sorted(zip(table["text"].to_pylist(), table["lang"].to_pylist()))
-        labels = np.array([languages.index(lang) for _, lang in order])
-        rows = []
-        for text, _ in order:
-            at, value = _counts(text)
-            value = value * idf[at]
-            rows.append((at, value / np.sqrt(value @ value)))
-        aside = np.arange(len(rows)) % 5 == 4
+        table = table.sort_by([("hash", "ascending"), ("lang", "ascending")])
+        labels = np.array([languages.index(lang) for lang in table["lang"].to_pylist()])
+        rows = [(at.values.to_numpy(), value.values.to_numpy())
+                for at, value in zip(table["features"], table["values"])]
+        # Every fifth text of a language, so that one with few texts is learned too.
+        aside = np.zeros(len(rows), dtype=bool)
+        for k in range(len(languages)):
+            aside[np.flatnonzero(labels == k)[4::5]] = True
         weights, bias = fit_ftrl([r for r, out in zip(rows, aside) if not out], labels[~aside], len(languages))
         scores = np.array([value @ weights[at] + bias for (at, value), out in zip(rows, aside) if out])
         return pa.table({"weights": [weights.tobytes()], "bias": [bias.tobytes()],
                          "temperature": [_temperature(scores, labels[aside])]})
 
-    made = sample.groupBy().applyInArrow(
+    made = described.groupBy().applyInArrow(
         learn, "weights binary, bias binary, temperature double").first()
     return Model(languages, idf, np.frombuffer(made.weights).reshape(FEATURES, -1),
                  np.frombuffer(made.bias), made.temperature)
