@@ -55,7 +55,7 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every string in the documents that may be a secret, with the verdict on it."""
-    return secret_scan.find_secrets(read(spark, tables_dir, "documents", "doc_id", "text"))
+    return secret_scan.find_secrets(read(spark, tables_dir, "documents", "doc_id", "text")).drop("text_hash")
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def _values(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` and ``length`` in code points, ``features`` and ``label`` of every candidate.
+    """Every candidate: ``doc_id``, ``text_hash``, ``start``, ``length`` (in code points), ``features``, ``label``.
 
     ``label`` is 0 for placeholders, strings made of words of the text and plain
     numbers, and 1 for others with a digit after the name of a credential and an
@@ -98,8 +98,8 @@ def candidates(documents: DataFrame) -> DataFrame:
             start, end = words.stretches(inside, bounds)
             long = end - start >= MIN_LENGTH
             spans = [(a, b, False) for a, b in zip(start[long].tolist(), end[long].tolist())]
-            out: dict[str, list] = {k: [] for k in ("doc_id", "start", "length", "features", "label")}
-            ids, last, known = batch.column("doc_id"), -1, set()
+            out: dict[str, list] = {k: [] for k in ("doc_id", "text_hash", "start", "length", "features", "label")}
+            ids, hashes, last, known = batch.column("doc_id"), batch.column("text_hash"), -1, set()
             for a, b, named in sorted(spans + [(a, b, True) for a, b in values]):
                 row = int(np.searchsorted(bounds, a, side="right")) - 1
                 own = data[a:b].tobytes().decode("utf-8", "replace")
@@ -119,21 +119,23 @@ def candidates(documents: DataFrame) -> DataFrame:
                 elif named and digit and not own.isdigit():
                     label = 1.0
                 out["doc_id"].append(ids[row].as_py())
+                out["text_hash"].append(hashes[row].as_py())
                 out["start"].append(int(np.count_nonzero((data[bounds[row]:a] & 0xC0) != 0x80)))
                 out["length"].append(int(np.count_nonzero((data[a:b] & 0xC0) != 0x80)))
                 out["features"].append(seen)
                 out["label"].append(label)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.int64(), pa.int64(),
+                [pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.int64(), pa.int64(), pa.int64(),
                                                                pa.list_(pa.float64()), pa.float64()))], names=list(out))
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        find, "doc_id long, start long, length long, features array<double>, label double")
+    rows = documents.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(
+        find, "doc_id long, text_hash long, start long, length long, features array<double>, label double")
 
 
 def find_secrets(documents: DataFrame, labelled: DataFrame | None = None,
                  learn_findings: int = LEARN_FINDINGS) -> DataFrame:
-    """``doc_id``, ``start``, ``length``, ``score`` and ``secret`` of every candidate in the texts.
+    """``doc_id``, ``text_hash``, ``start``, ``length``, ``score`` and ``secret`` of every candidate in the texts.
 
     ``labelled`` holds ``features`` and ``label`` (1 for a true secret) of
     reviewed findings; without it, candidates labelled by their context are
@@ -146,7 +148,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None,
     count = {r.label: r.n for r in known.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(count) < 2:
         score = F.coalesce("label", F.lit(1.0))
-        return found.select("doc_id", "start", "length", score.alias("score"), (score > 0.5).alias("secret"))
+        return found.select("doc_id", "text_hash", "start", "length", score.alias("score"),
+                            (score > 0.5).alias("secret"))
     # Equal numbers of both labels, as far as there are any, within the bound.
     share = F.when(F.col("label") > 0.5, learn_findings / 2 / count[1.0]).otherwise(learn_findings / 2 / count[0.0])
     sample = known.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < share * 1_000_000)
@@ -155,16 +158,21 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None,
     model = forest.fit(sample.select(array_to_vector("features").alias("vector"), "label", weight.alias("weight")))
     score = vector_to_array("probability")[1]
     return (model.transform(found.withColumn("vector", array_to_vector("features")))
-            .select("doc_id", "start", "length", score.alias("score"), (score > 0.5).alias("secret")))
+            .select("doc_id", "text_hash", "start", "length", score.alias("score"), (score > 0.5).alias("secret")))
 
 
 def redact(documents: DataFrame, findings: DataFrame, mark: str = "<secret>") -> DataFrame:
-    """The documents with every secret in ``text`` replaced by ``mark``; other columns stay."""
-    spans = findings.where("secret").groupBy("doc_id").agg(F.sort_array(
-        F.collect_set(F.struct("start", "length")), asc=False).alias("secret_spans"))
+    """The documents with every secret in ``text`` replaced by ``mark``; other columns stay.
+
+    Findings belong to an id and a text, so rows that share an id, or have none, keep apart.
+    """
+    keys = F.col("doc_id").alias("secret_id"), F.col("text_hash").alias("secret_hash")
+    spans = findings.where("secret").groupBy(*keys).agg(
+        F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("secret_spans"))
+    same = F.col("doc_id").eqNullSafe(F.col("secret_id")) & (F.xxhash64("text") == F.col("secret_hash"))
     clean = F.aggregate("secret_spans", F.col("text"), lambda text, s: F.concat(
         F.substring(text, F.lit(1), s["start"].cast("int")), F.lit(mark),
         F.substring(text, (s["start"] + s["length"] + 1).cast("int"), F.length(text))))
-    return documents.join(spans, "doc_id", "left").select(*(
+    return documents.join(spans, same, "left").select(*(
         (F.when(F.col("secret_spans").isNull(), F.col("text")).otherwise(clean).alias("text")
          if c == "text" else F.col(f"`{c}`")) for c in documents.columns))

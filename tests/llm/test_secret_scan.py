@@ -45,3 +45,13 @@ def test_judges_every_value_after_a_credential_name(spark):
     assert {r.doc_id: texts[r.doc_id][r.start:r.start + r.length] for r in found} == want
     assert len(found) == len(want)
     assert {0, 1} <= {r.doc_id for r in found if r.secret}
+
+
+def test_redacts_rows_without_an_id_and_with_a_shared_one(spark):
+    # The passwords are made up for the test.
+    rows = [(None, "a password: fox7trot9"), (None, "no key, but more text than that"), (None, "token=k1lo and so on"),
+            (4, "password: x1y2z3"), (4, "some plain text under the same id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = secret_scan.redact(docs, secret_scan.find_secrets(docs)).collect()
+    assert sorted(r.text for r in clean) == sorted([
+        "a password: <secret>", rows[1][1], "token=<secret> and so on", "password: <secret>", rows[4][1]])
