@@ -59,11 +59,12 @@ def secret_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Two different segmentations of every document, by their size and a digest of the piece ids."""
+    """Two different segmentations of every document, by their size and digests of the piece ids and of the text they give."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     out = segmentation.sample_segmentations(read(spark, tables_dir, "documents", "doc_id", "text"), model)
-    return out.select("doc_id", "sample", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("digest"),
-                      "log_prob", "log_inclusion")
+    return segmentation.decode_pieces(out, model).select(
+        "doc_id", "sample", F.size("pieces").alias("n_pieces"), F.xxhash64("pieces").alias("digest"),
+        F.xxhash64("decoded").alias("text_digest"), "log_prob", "log_inclusion")
 
 
 def duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

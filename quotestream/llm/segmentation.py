@@ -310,6 +310,23 @@ def sample_segmentations(documents: DataFrame, model_path: str, samples: int = 2
         + ", sample int, pieces array<int>, log_prob double, log_inclusion double")
 
 
+def decode_pieces(segmented: DataFrame, model_path: str) -> DataFrame:
+    """All columns and ``decoded``, the text that the ids in ``pieces`` stand for (null for null)."""
+    segmented.sparkSession.sparkContext.addFile(model_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = _vocabulary(model_path)
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                texts = [decode(vocabulary, ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else None
+                         for ids in part.column("pieces")]
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+                                                 names=[*part.schema.names, "decoded"])
+
+    return segmented.mapInArrow(run, ", ".join(f"`{c}` {kind}" for c, kind in segmented.dtypes) + ", decoded string")
+
+
 def _log_inclusion(margin: float) -> float:
     """log(1 - exp(-exp(margin))), exact for very low and high margins."""
     if margin < -30:

@@ -65,3 +65,10 @@ def test_round_trip_and_same_draws_in_any_order(spark, model_path):
         4: len(by_doc[4])}
     again = segmentation.sample_segmentations(docs.repartition(5), model_path, samples=3).collect()
     assert sorted(map(str, again)) == sorted(map(str, out))
+
+
+def test_decodes_in_the_tasks(spark, model_path):
+    texts = ["Hello world", None, "é ▁ 🙂\n\tx"] + [f"text {i}" for i in range(600)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    out = segmentation.decode_pieces(segmentation.sample_segmentations(docs, model_path, samples=1), model_path)
+    assert {r.doc_id: r.decoded for r in out.collect()} == {i: t or "" for i, t in enumerate(texts)}
