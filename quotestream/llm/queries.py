@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.llm import (chat, language_id, license_scan, mixing, ngram_join, quality_rules, secret_scan,
-                             segmentation, substring_dedup, vector_dedup)
+from quotestream.llm import (chat, language_id, license_scan, mixing, ngram_join, phrases, quality_rules,
+                             secret_scan, segmentation, substring_dedup, vector_dedup)
 from quotestream.llm.tables import read
 
 #: Texts of this share of ids (by checksum) are kept out of language training.
@@ -81,3 +81,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures and verdict of the quality rules for every document."""
     return quality_rules.judge(read(spark, tables_dir, "documents", "doc_id", "text"))
+
+
+def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Collocations of every language in the documents."""
+    return phrases.collocations(read(spark, tables_dir, "documents", "text", "lang"))
