@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotestream.llm import (chat, language_id, license_scan, mixing, ngram_join, phrases, quality_rules,
-                             secret_scan, segmentation, substring_dedup, vector_dedup)
+from quotestream.llm import (chat, language_id, license_scan, mixing, neighbour_graph, ngram_join, phrases,
+                             quality_rules, secret_scan, segmentation, substring_dedup, vector_dedup)
 from quotestream.llm.tables import read
 
 #: Texts of this share of ids (by checksum) are kept out of language training.
@@ -86,3 +86,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collocations of every language in the documents."""
     return phrases.collocations(read(spark, tables_dir, "documents", "text", "lang"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest embeddings found for every hundredth one."""
+    return neighbour_graph.nearest(read(spark, tables_dir, "embeddings", "vec_id", "embedding"))
