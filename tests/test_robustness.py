@@ -14,6 +14,7 @@ from quotestream.plans import jobs, queries as q
 from quotestream.schemas import MESSAGES
 from quotestream.sources import jdbc
 from quotestream.streaming import analytics as an
+from quotestream.streaming import partials as levels
 
 
 def _rows(df):
@@ -37,16 +38,17 @@ def test_topic_of_rejects_gives_an_empty_result(spark, tmp_path):
 
 def test_half_written_snapshot_is_redone(spark, tmp_path):
     partials, snapshots = str(tmp_path / "p"), str(tmp_path / "s")
+    folder = levels.consumer_folder(spark, partials, "made-up")
     rows = [("a", 10_000, 2, 4.0, 0), ("b", 3_610_000, 1, 5.0, 1)]
-    columns = "name string, window_end_ms long, quote_count long, price_sum double, window_hour long"
     for batch, row in enumerate(rows):
-        spark.createDataFrame([row], columns).write.partitionBy("window_hour").parquet(f"{partials}/batch_id={batch}")
+        levels.write(spark.createDataFrame([row], levels.SCHEMA), folder, batch)
     want = _rows(an.current_window_stats(spark, partials))
-    (spark.createDataFrame(rows[:1], columns).write.partitionBy("window_hour")
-     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{snapshots}/upto=1"))
-    assert an.latest_snapshot(spark, snapshots) is None
+    (spark.createDataFrame(rows[:1], levels.SCHEMA).write.partitionBy("window_hour")
+     .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+     .parquet(f"{snapshots}/{os.path.basename(folder)}/upto=1"))
+    assert an.latest_snapshot(spark, partials, snapshots) == (None, -1)
     assert not diff_multisets(_rows(an.current_window_stats(spark, partials, snapshots)), want)
-    assert an.compact_partials(spark, partials, snapshots) == 1 == an.latest_snapshot(spark, snapshots)
+    assert an.compact_partials(spark, partials, snapshots) == 1 == an.latest_snapshot(spark, partials, snapshots)[1]
     assert not diff_multisets(_rows(an.current_window_stats(spark, partials, snapshots)), want)
 
 

@@ -94,7 +94,7 @@ def test_compacted_partials_give_the_same_results(spark):
     run = lambda: an.run_analytics_on_folder(spark, src, out, chk, 1,
                                              trigger={"availableNow": True},
                                              show_lines=False).awaitTermination()
-    assert an.latest_snapshot(spark, out.snapshots) is None
+    assert an.latest_snapshot(spark, out.partials, out.snapshots) == (None, -1)
     _msgs(spark, FIRST).coalesce(1).write.mode("append").parquet(src)
     run()
     assert an.compact_partials(spark, out.partials, out.snapshots) == 0
@@ -105,7 +105,7 @@ def test_compacted_partials_give_the_same_results(spark):
     assert an.compact_partials(spark, out.partials, out.snapshots, upto=1) == 1
     _msgs(spark, third, 200).coalesce(1).write.mode("append").parquet(src)
     run()
-    assert an.latest_snapshot(spark, out.snapshots) == 1
+    assert an.latest_snapshot(spark, out.partials, out.snapshots)[1] == 1
     allm = (_msgs(spark, FIRST).unionByName(_msgs(spark, SECOND, 100))
             .unionByName(_msgs(spark, third, 200)))
     want = sorted(tuple(r) for r in win.window_stats(allm).collect())
