@@ -31,7 +31,7 @@ from quotestream.sources.topic import Topic, read_record_stream, read_records, w
 from quotestream.streaming import analytics as an
 from quotestream.streaming import closing
 
-WINDOW_STATS_TABLE = "WINDOW_STATS"
+WINDOW_STATS_TABLE = "NAMED_WINDOW_STATS"
 QUOTES_TABLE = "QUOTES"
 
 
@@ -68,10 +68,14 @@ def publish_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_window_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Window results stored in the results database and read back."""
+    """Window results stored in the results database and read back.
+
+    A digest stands for the name in the key: databases hold some different
+    names equal, such as those that differ by a trailing space.
+    """
     settings = results_database(spark)
-    jdbc.upsert_table(q.window_stats(spark, tables_dir), settings, WINDOW_STATS_TABLE,
-                      ["name", "window_end_ms"])
+    stats = q.window_stats(spark, tables_dir).withColumn("name_id", F.sha2("name", 256))
+    jdbc.upsert_table(stats, settings, WINDOW_STATS_TABLE, ["name_id", "window_end_ms"], index_keys=True)
     return jdbc.read_table(spark, settings, WINDOW_STATS_TABLE, "window_end_ms").select(
         "name", "window_end_ms", "quote_count", "price_avg")
 
@@ -311,6 +315,24 @@ def fetch_pages(spark: SparkSession, tables_dir: str, partitions: int = 8) -> Da
     return spark.read.parquet(out)
 
 
+def fetch_round_in_time(spark: SparkSession, tables_dir: str, period_seconds: float = 10,
+                        make_transport=None, partitions: int = 8, at_once: int = 64) -> DataFrame:
+    """One polling round of all watched symbols, over before the next one is due.
+
+    Every symbol has a row: its page, or why there is none.  A tenth of the
+    period is left for storing the pages.
+    """
+    from quotestream.operators.watchlist import DEFAULT_BASE_URL
+    from quotestream.sources.http import UrllibTransport
+    from quotestream.streaming.ingest import live_fetcher
+    requests = _watched(spark, tables_dir).select("symbol").distinct().select(
+        "symbol", F.concat(F.lit(DEFAULT_BASE_URL), F.col("symbol")).alias("url"))
+    fetch = live_fetcher(partitions, make_transport or UrllibTransport, at_once, 0.9 * period_seconds)
+    out = scratch_path(spark, "round")
+    fetch(requests).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def _run_rounds(spark, rounds_df, symbols, fetcher, records, failures, checkpoint, n):
     from quotestream.streaming import ingest as ing
     for _ in range(n):

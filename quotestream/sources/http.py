@@ -1,10 +1,12 @@
 """Fetch quote pages over HTTP inside Spark tasks.
 
 Requests are spread over ``partitions`` tasks by symbol; each task opens one
-HTTP client and fetches its requests in turn, so the partition count is also
-the cap on concurrent requests to the site.  A fetch records the markup or
+HTTP client and has up to ``at_once`` requests under way, so the product of both
+is the cap on concurrent requests to the site.  A fetch records the markup or
 the failure (HTTP status, timeout, redirect loop, connection error); one
-failing symbol never stops the others.  The transport is a parameter so that
+failing symbol never stops the others.  A polling round may have an end: pages
+that have not come by then are failures too, so a slow site never delays the
+next round.  The transport is a parameter so that
 tests and replays run without a network.
 """
 
@@ -12,8 +14,10 @@ from __future__ import annotations
 
 import datetime as dt
 import socket
+import time
 import urllib.error
 import urllib.request
+from concurrent.futures import ThreadPoolExecutor, wait
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -56,35 +60,49 @@ class UrllibTransport:
             raise FetchError(f"connection error: {e.reason}") from e
 
 
-def _fetch_partition(make_transport: Callable[[], Transport], url_col: str):
+TOO_LATE = "no answer before the end of the round"
+
+
+def _fetch(transport: Transport, url: str) -> tuple[str | None, str | None, dt.datetime]:
+    try:
+        text, error = transport(url), None
+    except FetchError as e:
+        text, error = None, str(e)
+    except Exception as e:
+        text, error = None, f"{type(e).__name__}: {e}"
+    return text, error, dt.datetime.now(dt.timezone.utc)
+
+
+def _fetch_partition(make_transport: Callable[[], Transport], url_col: str, at_once: int, until: float | None):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         transport = make_transport()
-        for pdf in batches:
-            html, fetched, error = [], [], []
-            for url in pdf[url_col]:
-                try:
-                    text, err = transport(url), None
-                except FetchError as e:
-                    text, err = None, str(e)
-                except Exception as e:
-                    text, err = None, f"{type(e).__name__}: {e}"
-                html.append(text)
-                error.append(err)
-                fetched.append(dt.datetime.now(dt.timezone.utc))
-            out = pdf.copy()
-            out["html"] = pd.Series(html, dtype=object)
-            out["fetched_at"] = pd.to_datetime(pd.Series(fetched), utc=True)
-            out["error"] = pd.Series(error, dtype=object)
-            yield out
+        pool = ThreadPoolExecutor(at_once)
+        try:
+            for pdf in batches:
+                asked = [pool.submit(_fetch, transport, url) for url in pdf[url_col]]
+                done, _ = wait(asked, None if until is None else max(until - time.time(), 0))
+                late = None, TOO_LATE, dt.datetime.now(dt.timezone.utc)
+                html, error, fetched = zip(*(f.result() if f in done else late for f in asked)) if asked else ((), (), ())
+                out = pdf.copy()
+                out["html"] = pd.Series(html, dtype=object, index=pdf.index)
+                out["fetched_at"] = pd.to_datetime(pd.Series(fetched, index=pdf.index), utc=True)
+                out["error"] = pd.Series(error, dtype=object, index=pdf.index)
+                yield out
+        finally:
+            # Requests still under way end by the transport's own timeout; nobody waits for them.
+            pool.shutdown(wait=False, cancel_futures=True)
     return run
 
 
 def fetch_pages(requests: DataFrame, make_transport: Callable[[], Transport] = UrllibTransport,
-                partitions: int | None = None, url_col: str = "url") -> DataFrame:
+                partitions: int | None = None, url_col: str = "url", at_once: int = 1,
+                until: float | None = None) -> DataFrame:
     """Each request row with ``html``, ``fetched_at`` and ``error`` added.
 
-    ``make_transport`` builds one transport per task.  Requests are hashed by
-    symbol into ``partitions`` tasks (default: leave the partitioning as is).
+    ``make_transport`` builds one transport per task, which ``at_once`` threads
+    share.  Requests are hashed by symbol into ``partitions`` tasks (default:
+    leave the partitioning as is).  ``until`` (seconds since 1970) ends the
+    round: requests without an answer by then fail with ``TOO_LATE``.
     """
     if partitions:
         requests = requests.repartition(partitions, "symbol")
@@ -93,4 +111,4 @@ def fetch_pages(requests: DataFrame, make_transport: Callable[[], Transport] = U
         StructField("fetched_at", TimestampType()),
         StructField("error", StringType()),
     ])
-    return requests.mapInPandas(_fetch_partition(make_transport, url_col), schema)
+    return requests.mapInPandas(_fetch_partition(make_transport, url_col, at_once, until), schema)

@@ -16,6 +16,7 @@ publishing and reporting never fetch again, even when an executor is lost.
 from __future__ import annotations
 
 import datetime as dt
+import time
 from typing import Callable
 
 from pyspark.sql import DataFrame
@@ -34,10 +35,12 @@ from quotestream.sources.http import UrllibTransport, fetch_pages
 Fetcher = Callable[[DataFrame], DataFrame]
 
 
-def live_fetcher(partitions: int | None = None, make_transport=UrllibTransport) -> Fetcher:
-    """Fetch over HTTP, ``partitions`` tasks at a time."""
+def live_fetcher(partitions: int | None = None, make_transport=UrllibTransport, at_once: int = 1,
+                 round_seconds: float | None = None) -> Fetcher:
+    """Fetch over HTTP in ``partitions`` tasks of ``at_once`` requests, for ``round_seconds`` at most."""
     def fetch(requests: DataFrame) -> DataFrame:
-        return fetch_pages(requests, make_transport, partitions)
+        until = None if round_seconds is None else time.time() + round_seconds
+        return fetch_pages(requests, make_transport, partitions, at_once=at_once, until=until)
     return fetch
 
 

@@ -5,13 +5,14 @@ import math
 import os
 import sys
 import tempfile
+import time
 
 from pyspark import cloudpickle
 
 from compare import diff_multisets
 from quotestream.operators import windows as win
 from quotestream.sources import jdbc
-from quotestream.sources.http import FetchError, fetch_pages
+from quotestream.sources.http import TOO_LATE, FetchError, fetch_pages
 from quotestream.sources.topic import Topic, read_record_stream, read_records, write_records
 from quotestream.streaming import analytics as an
 from quotestream.streaming import ingest as ing
@@ -187,6 +188,34 @@ def test_fetch_with_injected_transport(spark):
     assert "AAA" in got["AAA"].html and got["AAA"].fetched_at is not None
 
 
+class SlowTransport:
+    """Answers after a fifth of a second; one made-up symbol takes far too long."""
+
+    def __call__(self, url):
+        time.sleep(20 if url.endswith("SLOW") else 0.2)
+        return url[-4:]
+
+
+def test_round_ends_in_time(spark):
+    symbols = [f"S{i:03}" for i in range(300)] + ["SLOW"]
+    requests = spark.createDataFrame([(s, "http://x/" + s) for s in symbols], "symbol string, url string")
+    fetch_pages(requests.limit(2), SlowTransport, 2).collect()
+    began = time.time()
+    got = {r.symbol: r for r in ing.live_fetcher(4, SlowTransport, 40, 8)(requests).collect()}
+    assert time.time() - began < 10 and len(got) == 301
+    assert got.pop("SLOW").error == TOO_LATE
+    assert all(r.html == s and r.error is None for s, r in got.items())
+
+
+def test_export_keeps_names_that_the_database_holds_equal(spark, tmp_path):
+    from quotestream.plans import jobs
+    names = ["A", "A ", "a", "\u00e9", "e\u0301"]
+    _msgs(spark, [(n, str(i), 1) for i, n in enumerate(names)]).write.parquet(str(tmp_path / "messages.parquet"))
+    for _ in range(2):
+        got = sorted(tuple(r) for r in jobs.export_window_stats(spark, str(tmp_path)).collect() if r[1] == 1704067210000)
+        assert got == sorted((n, 1704067210000, 1, float(i)) for i, n in enumerate(names))
+
+
 def test_ingest_stream_restart(spark):
     root = _folder()
     syms = spark.createDataFrame([(1, "AAA"), (2, "AAA"), (3, "BAD")],
