@@ -29,7 +29,7 @@ from quotestream.sources import jdbc
 from quotestream.sources.tables import read_table, table_path
 from quotestream.sources.topic import Topic, read_record_stream, read_records, write_records
 from quotestream.streaming import analytics as an
-from quotestream.streaming import closing
+from quotestream.streaming import closing, open_windows as held, quotes_once
 
 WINDOW_STATS_TABLE = "NAMED_WINDOW_STATS"
 QUOTES_TABLE = "QUOTES"
@@ -479,3 +479,46 @@ def print_windows_once(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("appended_at") + F.expr(f"INTERVAL {closing.WINDOW_SECONDS} SECONDS")).alias("appended_at")))
     consume()
     return spark.read.schema(closing.CLOSED_WINDOWS).parquet(report).drop("batch_id")
+
+
+def count_quotes_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The consumer that counts retried sends once, run over the live records; returns its results."""
+    out = scratch_path(spark, "quotes-once")
+    quotes_once.run_quotes_once(_table_stream(spark, tables_dir, "live_messages"), out, scratch_path(spark, "checkpoint"),
+                                {"availableNow": True}).awaitTermination()
+    return quotes_once.results(spark, out)
+
+
+def open_windows(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
+    """A consumer run over the live records and stopped; returns the windows it has not closed yet."""
+    checkpoint = scratch_path(spark, "checkpoint")
+    held.run_closing_consumer(_table_stream(spark, tables_dir, "live_messages"), scratch_path(spark, "closed-windows"),
+                              checkpoint, delay_seconds, {"availableNow": True}).awaitTermination()
+    return held.open_windows(spark, checkpoint)
+
+
+RESENT = "fetch_id BIGINT, key STRING, value STRING, ts TIMESTAMP"
+
+
+def resend_lost_quotes(spark: SparkSession, tables_dir: str, topic: Topic | None = None) -> DataFrame:
+    """Scraped quotes that the topic lacks, published to ``topic`` with their own time; returns the records sent.
+
+    Records sent by an earlier run into the same topic count as delivered, so a
+    run that is started again sends only what is still missing.
+    """
+    topic = topic or Topic("parquet", scratch_path(spark, "stock"))
+    spark.createDataFrame([], RESENT).write.mode("append").parquet(topic.location)
+    sent = spark.read.schema(RESENT).parquet(topic.location)
+    known = read_table(spark, tables_dir, "live_messages").select("key", "ts", "partition", "offset").unionByName(
+        sent.select("key", "ts", F.lit(-1).alias("partition"), F.col("fetch_id").alias("offset")))
+    write_records(dlv.lost_quotes(read_table(spark, tables_dir, "polled_pages"), known), topic, ["fetch_id"])
+    return spark.read.schema(RESENT).parquet(topic.location)
+
+
+def write_repartitioned_topic(spark: SparkSession, tables_dir: str, partitions: int = 8,
+                              topic: Topic | None = None) -> DataFrame:
+    """The live records written as a new topic with each symbol on one partition, and read back."""
+    topic = topic or Topic("parquet", scratch_path(spark, "stock"))
+    rows = dlv.repartition_topic(read_table(spark, tables_dir, "live_messages"), partitions)
+    write_records(rows, topic, ["old_partition", "old_offset"])
+    return spark.read.schema(rows.schema).parquet(topic.location)
