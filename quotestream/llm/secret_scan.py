@@ -25,23 +25,28 @@ from quotestream.llm import words
 from quotestream.llm.components import keep
 
 MIN_LENGTH = 16
+#: A shorter value after the name of a credential is judged by the forest, but not taken for a sure secret to learn from.
+NAMED_LENGTH = 8
 #: Labelled findings to learn from, at most about this many.
 LEARN_FINDINGS = 20_000
 _KEY_BYTE = np.zeros(256, dtype=bool)
 _KEY_BYTE[list(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/=_-")] = True
-#: The name of a credential and its value: all up to the closing quote, or without quotes up to the next space.
+#: The name of a credential and its value: all up to the closing quote, or without quotes up to the next space,
+#: bracket, comma or semicolon, or a letter of a script written without spaces (bytes from E0 on).
+#: ``null`` and the like are no values, nor is the name of a function that is called.
 #: The value is only looked at, as it may be the next name (``credentials:`` above ``password: ...``).
 _CREDENTIAL = re.compile(
     rb"(?i)(?:token|secret|passw(?:or)?d|api[_-]?key|access[_-]?key|credential)s?[\"']?\s*[:=]+>?\s*"
-    rb"(?=\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?([^\s\"']\S*))")
+    rb"(?=\"((?:[^\"\\\n]|\\.)+)\"|'((?:[^'\\\n]|\\.)+)'|[\"']?((?!(?:null|nil|none|true|false|undefined)\b)[^\s\"',;(){}\[\]<>\xe0-\xf4]++)(?!\())")
 #: Closing punctuation after a value without quotes.
 _CLOSING = b",;)]}>\"'"
 _PLACEHOLDER = re.compile(r"(?i)example|placeholder|your|xxxx|0000|1234|test|dummy")
 _NEIGHBOURS = 16
+_WORD = re.compile(r"(?<![a-z0-9+/=_-])[a-z]{3,}(?![a-z0-9+/=_-])")
 
 
 def features(candidate: str, before: str, after: str, known: set[str]) -> list[float]:
-    """Numbers that describe a candidate in its place; ``known`` are the other words of its text."""
+    """Numbers that describe a candidate in its place; ``known`` are the words that stand alone in its text."""
     kinds = [("d" if c.isdigit() else "l" if c.islower() else "u" if c.isupper() else "s") for c in candidate]
     size = len(candidate)
     parts = re.findall(r"[a-z]{3,}", candidate.lower())
@@ -84,10 +89,11 @@ def _values(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate: ``doc_id``, ``text_hash``, ``start``, ``length`` (in code points), ``features``, ``label``.
 
-    ``label`` is 0 for placeholders, strings made of words of the text and plain
-    numbers, and 1 for others with a digit after the name of a credential and an
-    equals sign or colon.  It is null for all that the context does not settle,
-    such as a number or a word after such a name.
+    ``label`` is 0 for placeholders and, away from credential names, for strings
+    made of words of the text and plain numbers.  It is 1 for others of
+    ``NAMED_LENGTH`` characters with a digit after the name of a credential and
+    an equals sign or colon.  It is null for all that the context does not
+    settle, such as a number or a word after such a name.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.slices(batches):
@@ -99,6 +105,7 @@ def candidates(documents: DataFrame) -> DataFrame:
             long = end - start >= MIN_LENGTH
             spans = [(a, b, False) for a, b in zip(start[long].tolist(), end[long].tolist())]
             out: dict[str, list] = {k: [] for k in ("doc_id", "text_hash", "start", "length", "features", "label")}
+            chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
             ids, hashes, last, known = batch.column("doc_id"), batch.column("text_hash"), -1, set()
             for a, b, named in sorted(spans + [(a, b, True) for a, b in values]):
                 row = int(np.searchsorted(bounds, a, side="right")) - 1
@@ -108,20 +115,19 @@ def candidates(documents: DataFrame) -> DataFrame:
                     continue
                 if row != last:
                     text = data[bounds[row]:bounds[row + 1]].tobytes()
-                    known, last = set(re.findall(r"[a-z]{3,}", text.decode("utf-8", "replace").lower())), row
+                    known, last = set(_WORD.findall(text.decode("utf-8", "replace").lower())), row
                 before = data[max(bounds[row], a - 60):a].tobytes().decode("utf-8", "ignore")
                 after = data[b:min(bounds[row + 1], b + 20)].tobytes().decode("utf-8", "ignore")
-                others = known - set(re.findall(r"[a-z]{3,}", own.lower()))
-                seen = features(own, before, after, others)
+                seen = features(own, before, after, known)
                 label = None
-                if _PLACEHOLDER.search(own) or seen[4] > 0.5 or own.isdigit() and not named:
+                if _PLACEHOLDER.search(own) or (seen[4] > 0.5 or own.isdigit()) and not named:
                     label = 0.0
-                elif named and digit and not own.isdigit():
+                elif named and digit and not own.isdigit() and len(own) >= NAMED_LENGTH and seen[4] <= 0.5:
                     label = 1.0
                 out["doc_id"].append(ids[row].as_py())
                 out["text_hash"].append(hashes[row].as_py())
-                out["start"].append(int(np.count_nonzero((data[bounds[row]:a] & 0xC0) != 0x80)))
-                out["length"].append(int(np.count_nonzero((data[a:b] & 0xC0) != 0x80)))
+                out["start"].append(int(chars[a] - chars[bounds[row]]))
+                out["length"].append(int(chars[b] - chars[a]))
                 out["features"].append(seen)
                 out["label"].append(label)
             yield pa.RecordBatch.from_arrays(
@@ -152,7 +158,8 @@ def find_secrets(documents: DataFrame, labelled: DataFrame | None = None,
                             (score > 0.5).alias("secret"))
     # Equal numbers of both labels, as far as there are any, within the bound.
     share = F.when(F.col("label") > 0.5, learn_findings / 2 / count[1.0]).otherwise(learn_findings / 2 / count[0.0])
-    sample = known.where(F.pmod(F.xxhash64("features"), F.lit(1_000_000)) < share * 1_000_000)
+    # Each row is drawn for itself, so a value leaked thousands of times is neither left out nor takes over.
+    sample = known.where(F.rand(11) < share)
     weight = F.when(F.col("label") > 0.5, 1 / count[1.0]).otherwise(1 / count[0.0]) * max(count.values())
     forest = RandomForestClassifier(numTrees=20, maxDepth=6, seed=11, weightCol="weight", featuresCol="vector")
     model = forest.fit(sample.select(array_to_vector("features").alias("vector"), "label", weight.alias("weight")))

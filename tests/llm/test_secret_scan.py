@@ -1,6 +1,7 @@
 """Secret scans over made-up texts; all keys below are invented for the test."""
 
 import random
+import time
 
 from quotestream.llm import secret_scan
 
@@ -55,3 +56,32 @@ def test_redacts_rows_without_an_id_and_with_a_shared_one(spark):
     clean = secret_scan.redact(docs, secret_scan.find_secrets(docs)).collect()
     assert sorted(r.text for r in clean) == sorted([
         "a password: <secret>", rows[1][1], "token=<secret> and so on", "password: <secret>", rows[4][1]])
+
+
+def test_leaves_structured_text_and_other_scripts_alone(spark):
+    # All texts here are made up for the test.
+    rows = ['{"token":null,"items":[{"id":1,"name":"chair"},{"id":2}],"text":"keepme"}', "token:這是第1個句子。後面還有2句",
+            "token = get_token(user1)", "secret: true, level: 2", "password=(see page 12)"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(rows)], "doc_id long, text string")
+    clean = secret_scan.redact(docs, secret_scan.find_secrets(docs)).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == rows
+
+
+def test_learns_from_many_copies_of_one_finding(spark):
+    # The passwords are made up for the test.
+    docs = spark.range(3000).selectExpr(
+        "id as doc_id", "if(id % 30 > 0, 'password: fox7trot9', concat('a plain number ', repeat('7', 20 + id % 9))) as text")
+    found = secret_scan.find_secrets(docs, learn_findings=20)
+    assert {(r.doc_id % 30 > 0, r.secret) for r in found.collect()} == {(True, True), (False, False)}
+
+
+def test_time_grows_with_the_text(spark):
+    def seconds(copies):
+        docs = spark.createDataFrame([(1, "some words password: x1y2z3w4 " * copies)], "doc_id long, text string")
+        began = time.time()
+        assert secret_scan.candidates(docs).count() == copies
+        return time.time() - began
+
+    seconds(10)
+    few = seconds(10_000)
+    assert seconds(100_000) < 20 * few + 5
