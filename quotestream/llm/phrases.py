@@ -21,7 +21,7 @@ from quotestream.llm import words
 from quotestream.llm.components import keep
 
 #: Text bytes worked on at a time; equal suffixes among them are counted before they are sent.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 #: A prefix with more than this share of a slice's words is extended by a word.
 WIDE_SHARE = 1 / 16384
 #: Bits of the filters that know the frequent words and pairs; one wrongly let through costs time only.
@@ -116,11 +116,25 @@ def _prefixes(texts: DataFrame, depth: int) -> DataFrame:
                     key, first, n = key[many], first[many], n[many]
                 lang, text = part.rows(first, np.full(len(key), k))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(key), k, np.int32)), lang, text, pa.array(key.view(np.int64)), pa.array(n)],
-                    names=["words", "lang", "phrase", "hash", "n"])
+                    [pa.array(np.full(len(key), k, np.int32)), lang, text, pa.array(n)],
+                    names=["words", "lang", "phrase", "n"])
 
-    found = texts.mapInArrow(count, "words int, lang string, phrase string, hash long, n long")
-    return found.groupBy("words", "lang", "phrase", "hash").agg(F.sum("n").alias("n"))
+    found = texts.mapInArrow(count, "words int, lang string, phrase string, n long")
+    return found.groupBy("words", "lang", "phrase").agg(F.sum("n").alias("n"))
+
+
+def _hashed(phrases: DataFrame, depth: int) -> DataFrame:
+    """``hash`` of every phrase, as ``_Slice.runs`` has it."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            part = _Slice(pa.RecordBatch.from_arrays([batch.column("phrase"), batch.column("lang")], names=["text", "lang"]))
+            value, _ = part.runs(depth, part.more)
+            size = batch.column("words").to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.stack(value)[size - 1, np.cumsum(size) - size].view(np.int64))], names=["hash"])
+
+    return phrases.select("words", "lang", "phrase").mapInArrow(read, "hash long")
 
 
 def _filter_of(hashes: DataFrame) -> np.ndarray:
@@ -165,7 +179,9 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, pairs: np.ndarray, wide: n
             joined &= _inside(part.runs(2, joined)[0][1], pairs)
             value, size = part.runs(depth, joined)
             at = np.flatnonzero(size > 1)
-            whole = np.stack(value)[size[at] - 1, at]
+            whole = value[1][at]
+            for k in range(2, depth):
+                whole = np.where(size[at] > k, value[k][at], whole)
             _, first, n = np.unique(whole, return_index=True, return_counts=True)
             at = at[first]
             subtree, dealt_by = value[0][at], np.ones(len(at), np.int32)
@@ -176,10 +192,10 @@ def _suffixes(texts: DataFrame, frequent: np.ndarray, pairs: np.ndarray, wide: n
                 dealt_by[longer] += 1
             lang, text = part.rows(at, size[at])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(subtree.view(np.int64)), lang, text, pa.array(n), pa.array(dealt_by)],
+                [pa.array((subtree >> np.uint64(32)).astype(np.uint32).view(np.int32)), lang, text, pa.array(n), pa.array(dealt_by)],
                 names=["subtree", "lang", "suffix", "n", "dealt_by"])
 
-    return texts.mapInArrow(cut, "subtree long, lang string, suffix string, n long, dealt_by int")
+    return texts.mapInArrow(cut, "subtree int, lang string, suffix string, n long, dealt_by int")
 
 
 def _totals(suffixes: DataFrame, least: int, depth: int) -> DataFrame:
@@ -229,12 +245,12 @@ def phrase_counts(documents: DataFrame, least: int = 100, depth: int = 5) -> tup
     totals = single.groupBy("lang").agg(F.sum("n").alias("total"))
     everything = totals.agg(F.sum("total")).first()[0] or 0
     # At most 1 / WIDE_SHARE prefixes of each length can hold more than that share of all words.
-    wide = prefixes.where(F.col("n") > everything * WIDE_SHARE).select("hash").collect()
+    wide = _hashed(prefixes.where(F.col("n") > everything * WIDE_SHARE), depth).collect()
     wide = np.sort(np.array([r.hash for r in wide], np.int64).view(np.uint64))
-    common = _filter_of(frequent)
+    common = _filter_of(_hashed(frequent, 1))
     pairs = _filter_of(_pairs(texts, common).where(F.col("n") >= least))
     suffixes = (_suffixes(texts, common, pairs, wide, depth).repartition(parts, "subtree")
-                .sortWithinPartitions("lang", "suffix"))
+                .sortWithinPartitions("subtree", "lang", "suffix"))
     longer = (_totals(suffixes, least, depth).groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))
               .where(F.col("n") >= least))
     one = frequent.select("lang", F.rtrim("phrase").alias("phrase"), "words", "n")
