@@ -25,8 +25,6 @@ from quotestream.llm import words
 from quotestream.llm.components import keep
 
 MIN_LENGTH = 16
-#: A shorter value after the name of a credential is judged by the forest, but not taken for a sure secret to learn from.
-NAMED_LENGTH = 8
 #: Labelled findings to learn from, at most about this many.
 LEARN_FINDINGS = 20_000
 _KEY_BYTE = np.zeros(256, dtype=bool)
@@ -57,7 +55,7 @@ def features(candidate: str, before: str, after: str, known: set[str]) -> list[f
     for word in re.findall(r"[a-z]+|[=:/]", before.lower())[-3:]:
         neighbours[int(words.mix(np.array([hash_text(word)], np.uint64))[0] % np.uint64(_NEIGHBOURS))] = 1.0
     return [float(size), sum(a != b for a, b in zip(kinds, kinds[1:])) / size, float(-(chance * np.log2(chance)).sum()),
-            kinds.count("d") / size, sum(len(p) for p in parts if p in known) / size,
+            kinds.count("d") / size, sum(len(p) for p in parts if p in known and len(p) < size) / size,
             float("/" in candidate or before.endswith(("/", ".")) or after.startswith((".", "/"))),
             float(before.endswith(('"', "'"))), *neighbours]
 
@@ -89,10 +87,10 @@ def _values(data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int]]:
 def candidates(documents: DataFrame) -> DataFrame:
     """Every candidate: ``doc_id``, ``text_hash``, ``start``, ``length`` (in code points), ``features``, ``label``.
 
-    ``label`` is 0 for placeholders and, away from credential names, for strings
-    made of words of the text and plain numbers.  It is 1 for others of
-    ``NAMED_LENGTH`` characters with a digit after the name of a credential and
-    an equals sign or colon.  It is null for all that the context does not
+    ``label`` is 0 for placeholders and, away from credential names, for plain
+    numbers.  It is 1 for others with a digit that are not mostly
+    words of the text, after the name of a credential and an equals sign or
+    colon.  It is null for all that the context does not
     settle, such as a number or a word after such a name.
     """
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,9 +118,9 @@ def candidates(documents: DataFrame) -> DataFrame:
                 after = data[b:min(bounds[row + 1], b + 20)].tobytes().decode("utf-8", "ignore")
                 seen = features(own, before, after, known)
                 label = None
-                if _PLACEHOLDER.search(own) or (seen[4] > 0.5 or own.isdigit()) and not named:
+                if _PLACEHOLDER.search(own) or own.isdigit() and not named:
                     label = 0.0
-                elif named and digit and not own.isdigit() and len(own) >= NAMED_LENGTH and seen[4] <= 0.5:
+                elif named and digit and not own.isdigit() and seen[4] <= 0.5:
                     label = 1.0
                 out["doc_id"].append(ids[row].as_py())
                 out["text_hash"].append(hashes[row].as_py())
