@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from itertools import chain, combinations
 from typing import Sequence
 
 # Elements that never have content or an end tag.
@@ -17,7 +18,11 @@ VOID_TAGS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split())
 
 # Runs of these characters become one space in extracted text.
-_SPACE_RUN = re.compile("[ \\t\\r\\n\\f\\u00a0]+")
+SPACE_RUN = "[ \\t\\r\\n\\f\\u00a0]+"
+_SPACE_RUN = re.compile(SPACE_RUN)
+
+# One class of a class attribute.
+_CLASS = re.compile("[^ \\t\\r\\n\\f]+")
 
 
 class ElementSpec:
@@ -67,25 +72,27 @@ class _FirstMatches(HTMLParser):
         if all(self.done):
             raise _AllFound
 
+    def _wanted(self, tag, attrs) -> list[int]:
+        """Numbers of the texts that begin with this element."""
+        return [i for i, spec in enumerate(self.specs) if self.found[i] is None and spec.matches(tag, attrs)]
+
     def handle_starttag(self, tag, attrs):
         if tag in ("script", "style"):
             self.in_raw += 1
-        for i, spec in enumerate(self.specs):
-            if self.found[i] is None and spec.matches(tag, attrs):
-                self.found[i] = []
-                if tag in VOID_TAGS:
-                    self.done[i] = True
-                else:
-                    self.open[i] = len(self.stack)
+        for i in self._wanted(tag, attrs):
+            self.found[i] = []
+            if tag in VOID_TAGS:
+                self.done[i] = True
+            else:
+                self.open[i] = len(self.stack)
         if tag not in VOID_TAGS:
             self.stack.append(tag)
         self._stop_if_complete()
 
     def handle_startendtag(self, tag, attrs):
-        for i, spec in enumerate(self.specs):
-            if self.found[i] is None and spec.matches(tag, attrs):
-                self.found[i] = []
-                self.done[i] = True
+        for i in self._wanted(tag, attrs):
+            self.found[i] = []
+            self.done[i] = True
 
     def handle_endtag(self, tag):
         if tag in ("script", "style") and self.in_raw:
@@ -132,3 +139,38 @@ def first_texts(html: str | None, specs: Sequence[ElementSpec]) -> list[str | No
     except _AllFound:
         pass
     return [_normalise(p) for p in parser.found]
+
+
+class _FirstOfEachClass(_FirstMatches):
+    """Collects every element that is the first one with its tag and some one or two classes."""
+
+    def __init__(self):
+        super().__init__([])
+        self.seen: set[tuple[str, ...]] = set()
+        #: Tag and class sets of every collected text.
+        self.first_of: list[tuple[str, list[tuple[str, ...]]]] = []
+
+    def _stop_if_complete(self):
+        """A later element may always be the first of its classes."""
+
+    def _wanted(self, tag, attrs) -> list[int]:
+        classes = sorted(set(_CLASS.findall((dict(reversed(attrs)).get("class") or "").lower())))
+        new = [own for own in chain(((c,) for c in classes), combinations(classes, 2)) if (tag, *own) not in self.seen]
+        if not new:
+            return []
+        self.seen.update((tag, *own) for own in new)
+        self.first_of.append((tag, new))
+        self.found.append(None)
+        self.done.append(False)
+        return [len(self.found) - 1]
+
+
+def texts_by_class(html: str) -> list[tuple[str, list[tuple[str, ...]], str]]:
+    """(tag, class sets, text) of every element that is the page's first with these one or two classes.
+
+    Classes are the words of the class attribute, sorted and in lower case; texts are as in ``first_texts``.
+    """
+    parser = _FirstOfEachClass()
+    parser.feed(html)
+    parser.close()
+    return [(tag, sets, _normalise(parts)) for (tag, sets), parts in zip(parser.first_of, parser.found)]

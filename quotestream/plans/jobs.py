@@ -29,7 +29,7 @@ from quotestream.sources import jdbc
 from quotestream.sources.tables import read_table, table_path
 from quotestream.sources.topic import Topic, read_record_stream, read_records, write_records
 from quotestream.streaming import analytics as an
-from quotestream.streaming import closing, open_windows as held, quotes_once
+from quotestream.streaming import closing, open_windows as held, price_periods as history, quotes_once
 
 WINDOW_STATS_TABLE = "NAMED_WINDOW_STATS"
 QUOTES_TABLE = "QUOTES"
@@ -489,6 +489,14 @@ def count_quotes_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quotes_once.results(spark, out)
 
 
+def price_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The price history consumer, run over the topic; returns each symbol's prices and the time they held."""
+    out = scratch_path(spark, "price-periods")
+    history.run_price_periods(_table_stream(spark, tables_dir, "messages"), out, scratch_path(spark, "checkpoint"),
+                              {"availableNow": True}).awaitTermination()
+    return history.periods(spark, out)
+
+
 def open_windows(spark: SparkSession, tables_dir: str, delay_seconds: int = 60) -> DataFrame:
     """A consumer run over the live records and stopped; returns the windows it has not closed yet."""
     checkpoint = scratch_path(spark, "checkpoint")

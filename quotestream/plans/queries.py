@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotestream.operators import decode as dec
 from quotestream.operators import delivery as dlv
 from quotestream.operators import encode as enc
+from quotestream.operators import page_fields
 from quotestream.operators import pages as pg
 from quotestream.operators import report as rep
 from quotestream.operators import stored as st
@@ -309,6 +310,11 @@ def extract_field(spark: SparkSession, tables_dir: str, tag: str = "span",
     return pg.extract_field(read_table(spark, tables_dir, "quote_pages"), tag, fragments)
 
 
+def find_page_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Page elements whose texts are names or prices that the topic already holds."""
+    return page_fields.find_page_fields(read_table(spark, tables_dir, "quote_pages"), _messages(spark, tables_dir))
+
+
 def split_failed_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetches split into quotes and failures."""
     return pg.split_failed_quotes(read_table(spark, tables_dir, "quote_pages"))

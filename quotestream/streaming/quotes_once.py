@@ -17,7 +17,7 @@ from quotestream.functions.exactsum import exact_averages
 from quotestream.functions.timecols import window_end_ms
 from quotestream.operators.decode import classify_messages
 from quotestream.operators.windows import WINDOW_SECONDS
-from quotestream.streaming.partials import consumer_folder, matching
+from quotestream.streaming.stretches import own_folder, read_latest, read_stretches, replace_stretches
 
 #: Record time covered by one stretch; windows must not reach over its end.
 STRETCH_SECONDS = 600
@@ -27,24 +27,10 @@ _RESULTS = "name STRING, window_end_ms BIGINT, quote_count BIGINT, price_avg DOU
 _OUTCOMES = "valid BIGINT, rejected BIGINT"
 
 
-def _stretches(spark: SparkSession, table: str, wanted: list[int], schema: str) -> DataFrame:
-    """Rows of the wanted stretches of a table, as far as it has them."""
-    names = {f"stretch={s}" for s in wanted}
-    there = [p for p in matching(spark, f"{table}/stretch=*") if p.rpartition("/")[2] in names]
-    if not there:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", table).parquet(*there)
-
-
-def _replace(rows: DataFrame, table: str, *by: str) -> None:
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(table))
-
-
 def count_batch(batch: DataFrame, batch_id: int, out: str, seconds: int = WINDOW_SECONDS) -> None:
     """Add one batch of records to the results under ``out``; adding it again changes nothing."""
     spark = batch.sparkSession
-    folder = (consumer_folder(spark, out, spark.sparkContext.getLocalProperty("sql.streaming.queryId"))
-              or consumer_folder(spark, out, "batches"))
+    folder = own_folder(spark, out)
     quotes, results = f"{folder}/quotes", f"{folder}/results"
     decoded = (classify_messages(batch.select("key", "value", "ts"))
                .withColumn("stretch", F.floor(F.unix_micros("ts") / (STRETCH_SECONDS * 1_000_000)).cast("long")).persist())
@@ -64,13 +50,13 @@ def count_batch(batch: DataFrame, batch_id: int, out: str, seconds: int = WINDOW
         digest = F.sha2(F.to_json(F.struct("key", "value")), 256)
         valid = (decoded.where("error is null").select("name", "price", "ts", digest.alias("digest"), "stretch")
                  .dropDuplicates(["stretch", "ts", "digest"]))
-        before = _stretches(spark, quotes, touched, _QUOTES).where(F.col("batch_id") < batch_id)
+        before = read_stretches(spark, quotes, touched, _QUOTES).where(F.col("batch_id") < batch_id)
         new = valid.join(before.select("stretch", "ts", "digest"), ["stretch", "ts", "digest"], "left_anti")
-        _replace(new.withColumn("batch_id", F.lit(batch_id).cast("long")), quotes, "stretch", "batch_id")
+        replace_stretches(new.withColumn("batch_id", F.lit(batch_id).cast("long")), quotes, "stretch", "batch_id")
     finally:
         decoded.unpersist()
-    rows = _stretches(spark, quotes, touched, _QUOTES).withColumn("window_end_ms", window_end_ms("ts", seconds))
-    _replace(exact_averages(rows, ["stretch", "name", "window_end_ms"]), results, "stretch")
+    rows = read_stretches(spark, quotes, touched, _QUOTES).withColumn("window_end_ms", window_end_ms("ts", seconds))
+    replace_stretches(exact_averages(rows, ["stretch", "name", "window_end_ms"]), results, "stretch")
 
 
 def run_quotes_once(records: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
@@ -83,17 +69,11 @@ def run_quotes_once(records: DataFrame, out: str, checkpoint: str, trigger: dict
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def _table(spark: SparkSession, out: str, name: str, schema: str) -> DataFrame:
-    folder = consumer_folder(spark, out)
-    there = folder and matching(spark, f"{folder}/{name}")
-    return spark.read.schema(schema).parquet(f"{folder}/{name}") if there else spark.createDataFrame([], schema)
-
-
 def results(spark: SparkSession, out: str) -> DataFrame:
     """Current count and average per name and window."""
-    return _table(spark, out, "results", _RESULTS).drop("stretch")
+    return read_latest(spark, out, "results", _RESULTS).drop("stretch")
 
 
 def outcomes(spark: SparkSession, out: str) -> DataFrame:
     """Valid and rejected records of every batch."""
-    return _table(spark, out, "outcomes", _OUTCOMES + ", batch_id BIGINT")
+    return read_latest(spark, out, "outcomes", _OUTCOMES + ", batch_id BIGINT")
