@@ -4,8 +4,8 @@ Documents of a source form blocks.  With target share w, block k of a source
 (from 1) may come no earlier than slot floor((k-1)/w) and must come before slot
 ceil(k/w).  Taking the ready block with the earliest deadline for each slot
 meets all deadlines, so at any point each source is less than one block away
-from its share, until the first source runs out; the others then keep their
-proportions to each other.
+from its share.  When a source runs out, a new phase begins: the others are
+scheduled afresh with their shares of what it leaves, up to the last document.
 
 Slots are worked out period by period, each one on its own where it is needed.
 A period has a whole number of slots for each source; what rounding leaves over
@@ -20,6 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
 from math import isqrt
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -70,6 +71,45 @@ def slots_before(shares: list[int], period: int, periods: int) -> np.ndarray:
     return out.cumsum(axis=0)
 
 
+class Phase(NamedTuple):
+    """Slots in which the same sources have blocks left."""
+
+    start: int
+    #: Slots of a period.
+    length: int
+    #: Blocks of each source placed before the phase.
+    used: np.ndarray
+    #: Blocks of each source (column) that the phase places before each of its periods (row).
+    before: np.ndarray
+
+    def places(self, period: int) -> list[np.ndarray]:
+        """Slots of each source within a period."""
+        return _places(tuple((self.before[period + 1] - self.before[period]).tolist()))
+
+
+def phases(blocks: list[int], shares: list[int], period: int) -> list[Phase]:
+    """The schedule of all blocks of each source; every phase but the last ends when a source runs out."""
+    left, out = list(blocks), []
+    start, used = 0, np.zeros(len(blocks), np.int64)
+    while any(left):
+        active = [i for i, n in enumerate(left) if n]
+        total = sum(shares[i] for i in active)
+        # A block comes at most two slots' worth of its share late, so by then one source has run out.
+        until = min(-(-(left[i] + 2) * total // shares[i]) for i in active) + 1
+        length = max(period, 16 * len(active), isqrt(until))
+        before = np.zeros((-(-until // length) + 1, len(blocks)), np.int64)
+        before[:, active] = slots_before([shares[i] for i in active], length, len(before) - 1)
+        phase = Phase(start, length, used, before)
+        out.append(phase)
+        last = min(int(np.searchsorted(before[:, i], left[i])) for i in active) - 1
+        places = phase.places(last)
+        end = min(int(places[i][left[i] - 1 - before[last, i]]) for i in active if before[last + 1, i] >= left[i]) + 1
+        taken = before[last] + np.array([np.searchsorted(own, end) for own in places])
+        left = [n - int(k) for n, k in zip(left, taken)]
+        start, used = start + last * length + end, used + taken
+    return out
+
+
 def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, block_rows: int = 16,
                 period: int = 1000) -> DataFrame:
     """Every document with its place in the mix: all input columns and ``mix_slot``, ``mix_row``.
@@ -77,12 +117,13 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     Sorting by both gives the mixed order; documents of a source come in a
     fixed pseudo-random order.  ``weights`` are target shares by source, by
     default the square root of each source's number of documents; a source
-    without a weight gets the smallest one.  Until the first source runs out,
-    each is less than ``block_rows`` documents (two, if that is 1) away from its
-    share at any point.  ``period`` is the least number of slots planned at once;
-    it grows with the root of the corpus.  A null source counts as the source
-    ''.  Only the list of sources with their
-    counts passes through the driver.  Every row comes back once.
+    without a weight gets the smallest one.  Counted from the last point at which
+    a source ran out, each remaining one is less than ``block_rows`` documents
+    (two, if that is 1) away from its share among them.  ``period`` is the least
+    number of slots planned at once; it grows with the root of the corpus.  A null
+    source counts as the source ''.  Every row comes back once, with a place of its
+    own.  The list of sources with their counts passes through the driver, which
+    plans a phase for each, so group very many sources (such as web hosts) first.
     """
     spark = documents.sparkSession
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -102,26 +143,23 @@ def mix_sources(documents: DataFrame, weights: dict[str, float] | None = None, b
     given = [weights.get(name, least) for name in names]
     # Whole numbers, so that no rounding adds up.
     shares = [max(1, round(weight / sum(given) * 2 ** 53)) for weight in given]
-    total = sum(shares)
-    until = min(-(-sizes[name] // half) * total // share for name, share in zip(names, shares)) + 1
-    length = max(period, 16 * len(names), isqrt(until))
-    before_period = slots_before(shares, length, -(-until // length))
+    planned = phases([-(-sizes[name] // half) for name in names], shares, period)
+    used = np.array([phase.used for phase in planned])
 
     def place(source: pd.Series, turn: pd.Series) -> pd.Series:
         out = np.empty(len(turn), np.int64)
         turns = turn.to_numpy()
         for name, at in source.groupby(source).indices.items():
             i = names.index(name)
-            own, k = before_period[:, i], turns[at]
-            # After the first source has run out, the others go on at their own pace.
-            late = (len(own) - 1) * length + (k - own[-1] + 0.5) * (total / shares[i])
-            slot = np.minimum(late, 2.0 ** 62).astype(np.int64)
-            which = np.searchsorted(own, k, side="right") - 1
-            for p in np.unique(which[which < len(own) - 1]).tolist():
-                here = which == p
-                counts = tuple((before_period[p + 1] - before_period[p]).tolist())
-                slot[here] = p * length + _places(counts)[i][k[here] - own[p]]
-            out[at] = slot
+            stage = np.searchsorted(used[:, i], turns[at], side="right") - 1
+            for j in np.unique(stage).tolist():
+                phase, here = planned[j], at[stage == j]
+                k = turns[here] - phase.used[i]
+                which = np.searchsorted(phase.before[:, i], k, side="right") - 1
+                for p in np.unique(which).tolist():
+                    inside = which == p
+                    out[here[inside]] = (phase.start + p * phase.length
+                                         + phase.places(p)[i][k[inside] - phase.before[p, i]])
         return pd.Series(out)
 
     within = Window.partitionBy("mix_source", "mix_part").orderBy("mix_hash", "doc_id")
