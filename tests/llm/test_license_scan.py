@@ -25,15 +25,13 @@ def plain(text):
     places = sorted((i, label) for phrase, label in license_scan.PHRASES.items()
                     for i in range(len(words)) if tuple(words[i:i + len(phrase)]) == phrase)
     more, score = set(), 0.0
-    lines = [re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", line) for line in lower.split("\n")]
-    longest = max(len(notice.split()) for _, notice in license_scan.TEMPLATES)
-    for i, line in enumerate(lines):
-        held = set(line + sum(lines[i + 1:], [])[:longest - 1])
-        for label, notice in license_scan.TEMPLATES:
-            tokens = set(notice.split())
-            if 10 * len(tokens & held) >= 8 * len(tokens):
+    for label, notice, telling in license_scan.TEMPLATES:
+        tokens = set(notice.split())
+        for i in range(len(words)):
+            stretch = set(words[i:i + int(1.5 * len(notice.split()))])
+            if 10 * len(tokens & stretch) >= 8 * len(tokens) and stretch.issuperset(telling.split()):
                 more.add(label)
-                score = max(score, len(tokens & held) / len(tokens))
+                score = max(score, len(tokens & stretch) / len(tokens))
     base = {label for _, label in places}
     return (len(words), len(places), places[0][0] if places else None, places[-1][0] if places else None,
             ",".join(sorted(base)), ",".join(sorted(base | more)), score)
@@ -47,5 +45,6 @@ def test_same_as_plain_scan(spark):
 
 
 def test_finds_wrapped_notices(spark):
-    docs = spark.createDataFrame([(0, BSD), (1, MPL)], "doc_id long, text string")
-    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "bsd", 1: "mpl"}
+    scattered = " ".join(["released under the", "word " * 1500, "mit contract", "word " * 1500, "license"])
+    docs = spark.createDataFrame([(0, BSD), (1, MPL), (2, scattered)], "doc_id long, text string")
+    assert {r.doc_id: r.labels for r in license_scan.scan_licenses(docs).collect()} == {0: "bsd", 1: "mpl", 2: ""}
