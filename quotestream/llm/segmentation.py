@@ -23,12 +23,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from quotestream.llm import words
 
 #: Text worked on at once; its lattice takes some hundred times as many bytes.
 SLICE_BYTES = 1 << 19
+#: Piece ids decoded at once.
+DECODED_IDS = 1 << 17
 
 
 class Vocabulary(NamedTuple):
@@ -98,17 +101,38 @@ def decode(vocabulary: Vocabulary, ids: list[int]) -> str:
     return b"".join(vocabulary.pieces[i] for i in ids).decode("utf-8", "replace")
 
 
+def _spell(vocabulary: Vocabulary, pieces: pa.ListArray) -> pa.Array:
+    """The texts of many lists of piece ids, null for null."""
+    ids = pieces.flatten().to_numpy(zero_copy_only=False)
+    size = np.fromiter(map(len, vocabulary.pieces), np.int64, len(vocabulary.pieces))
+    begin = np.cumsum(size) - size
+    length = size[ids]
+    end = np.cumsum(length)
+    data = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)[
+        np.repeat(begin[ids] - end + length, length) + np.arange(end[-1] if len(end) else 0)]
+    counts = pieces.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    bounds = np.r_[0, end][np.r_[0, np.cumsum(counts)]]
+    texts = pa.Array.from_buffers(pa.large_binary(), len(pieces), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    try:
+        texts = texts.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        # Ids that no text has may end within a character.
+        texts = pa.array([t.decode("utf-8", "replace") for t in texts.to_pylist()], pa.large_string())
+    return pc.if_else(pieces.is_valid(), texts, None).cast(pa.string())
+
+
 class _Lattice:
     """Edges of all given byte strings, sorted by the byte they start at, with chances to be drawn there."""
 
     def __init__(self, vocabulary: Vocabulary, data: np.ndarray, bounds: np.ndarray):
         size = len(data)
         end = np.repeat(bounds[1:], np.diff(bounds))
-        at, node, step = np.arange(size), np.zeros(size, np.int32), 0
+        move = vocabulary.move.reshape(-1)
+        at, node, step = np.arange(size), np.zeros(size, np.int64), 0
         froms, ids = [], []
         lengths = []
         while len(at):
-            node = vocabulary.move[node, data[at + step]]
+            node = move.take(node * 256 + data.take(at + step))
             step += 1
             good = node >= 0
             at, node = at[good], node[good]
@@ -129,7 +153,7 @@ class _Lattice:
         lengths.append(np.ones(spelt.sum(), np.int64))
         start, piece, length = map(np.concatenate, (froms, ids, lengths))
         left = end[start] - start
-        order = np.lexsort((start, left))
+        order = np.argsort((left * size + start) * (step + 1) + length)
         start, piece, to, left = start[order], piece[order], (start + length)[order], left[order]
         rest = np.zeros(size + 1)
         score = vocabulary.logp[piece]
@@ -144,8 +168,7 @@ class _Lattice:
             rest[start[a:b][first]] = total
             score[a:b] = value - np.repeat(total, spread)
         # Longest first: that is the likeliest edge, so draws seldom look at a second one.
-        order = np.argsort(start[::-1], kind="stable")
-        order = len(order) - 1 - order
+        order = np.argsort(start * (step + 1) - (to - start))
         self.start, self.piece, self.to = start[order], piece[order], to[order]
         self.chance, self.end = score[order], end
         self.first = np.searchsorted(self.start, np.arange(size + 1))
@@ -153,6 +176,8 @@ class _Lattice:
         #: Chance of an edge and of those before it at the same byte.
         self.upto = below - np.repeat(np.r_[0, below][self.first[:-1]], np.diff(self.first))
         self.upto[self.first[1:] - 1] = 2.0
+        #: Whether other edges start at the same byte.
+        self.several = np.repeat(np.diff(self.first) > 1, np.diff(self.first))
         self.last = self.to == end[self.start]
 
 
@@ -211,23 +236,21 @@ def _search(lattice: _Lattice, fresh: list[tuple[np.ndarray, np.ndarray]], key:
         whole = np.concatenate([path, tail])
         out.append((whole, logp + float(chance.sum()), score))
         before = logp + np.cumsum(chance) - chance
-        start = lattice.start[tail]
-        several = np.flatnonzero(lattice.first[start + 1] - lattice.first[start] > 1)
+        several = np.flatnonzero(lattice.several[tail])
         own = before[several] + np.log(np.maximum(-np.expm1(chance[several]), 1e-300))
         noise = _noise(keys[:1] + several.astype(np.uint64) * np.uint64(64), len(out))
         value = own - np.log(np.exp(np.minimum(own - score, 700.0)) - np.log(noise))
         wanted = len(fresh) - len(out) + 1
-        place = word + np.cumsum(lattice.last[tail]) - lattice.last[tail]
         best = np.argpartition(-value, wanted)[:wanted] if len(value) > wanted else np.arange(len(value))
         for i in best.tolist():
             at, pushed = int(several[i]), pushed + 1
             heapq.heappush(heap, (-float(value[i]), pushed, whole[:len(path) + at], (int(tail[at]),),
-                                  float(before[at]), int(place[at])))
+                                  float(before[at]), word + int(np.count_nonzero(lattice.last[tail[:at]]))))
         if not heap or len(out) == len(fresh):
             return out, -heap[0][0] if heap else -np.inf
         score, _, path, tried, logp, word = heapq.heappop(heap)
         score, byte = -score, lattice.start[tried[0]]
-        left = np.setdiff1d(np.arange(lattice.first[byte], lattice.first[byte + 1]), tried)
+        left = np.array([e for e in range(lattice.first[byte], lattice.first[byte + 1]) if e not in tried])
         upto = np.cumsum(np.exp(lattice.chance[left]))
         luck = _noise(keys[2:] + np.uint64(pushed), len(out))[0]
         edge = int(left[min(np.searchsorted(upto, luck * upto[-1]), len(left) - 1)])
@@ -317,11 +340,12 @@ def decode_pieces(segmented: DataFrame, model_path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(model_path)
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = [decode(vocabulary, ids.values.to_numpy(zero_copy_only=False).tolist()) if ids.is_valid else None
-                         for ids in part.column("pieces")]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
+            # Parts hold about as many ids each, so a few long texts don't meet in one.
+            upto = np.cumsum(batch.column("pieces").value_lengths().fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            cuts = np.flatnonzero(np.diff(upto // DECODED_IDS)) + 1
+            for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+                part = batch.slice(a, b - a)
+                yield pa.RecordBatch.from_arrays([*part.columns, _spell(vocabulary, part.column("pieces"))],
                                                  names=[*part.schema.names, "decoded"])
 
     return segmented.mapInArrow(run, ", ".join(f"`{c}` {kind}" for c, kind in segmented.dtypes) + ", decoded string")
