@@ -35,3 +35,26 @@ def test_few_rows(spark):
     assert got == [(0, 1, 100, 0.0), (0, 2, 3, 2 ** 0.5), (100, 1, 0, 0.0), (100, 2, 3, 2 ** 0.5)]
     assert neighbour_graph.nearest(table.limit(1)).collect() == []
     assert neighbour_graph.nearest(table.limit(0)).collect() == []
+
+
+def test_few_jobs_and_few_cells_for_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "GROUP", 100)
+    rng = np.random.default_rng(3)
+    centres = rng.normal(size=(40, 16)) * 10
+    points = centres[np.arange(4000) % 40] + rng.normal(size=(4000, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(points)], "vec_id long, vector array<double>")
+    assert neighbour_graph.CellIndex(table, 10).reach <= 10
+    spark.sparkContext.setJobGroup("neighbours", "")
+    try:
+        got = neighbour_graph.nearest(table.withColumnRenamed("vector", "embedding")).collect()
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("neighbours"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # The driver keeps something of every job, so their number must not depend on the table.
+    assert jobs <= 40
+    hits = 0
+    for i in range(0, 4000, 100):
+        away = ((points - points[i]) ** 2).sum(1)
+        away[i] = np.inf
+        hits += len({r.vec_id for r in got if r.query_id == i} & set(np.argsort(away)[:10].tolist()))
+    assert hits >= 0.9 * 400
