@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotestream.functions.dealing import deal
 from quotestream.operators.decode import valid_quotes
 from quotestream.streaming.partials import matching
 from quotestream.streaming.stretches import own_folder, read_latest, read_stretches, replace_stretches
@@ -46,7 +47,7 @@ def price_runs(quotes: DataFrame) -> DataFrame:
     """
     keys = ["stretch", "block", "symbol"]
     # Dealing the quotes by these keys serves all the steps below.
-    placed = quotes.withColumn("block", _since("ts", BLOCK_SECONDS)).repartition(*keys)
+    placed = deal(quotes.withColumn("block", _since("ts", BLOCK_SECONDS)), *keys)
     single = placed.groupBy(*keys, "ts").agg(
         F.max(F.struct("partition", "offset", "price")).getField("price").alias("price"))
     before = F.lag("price").over(Window.partitionBy(*keys).orderBy("ts"))
@@ -67,7 +68,7 @@ def join_runs(runs: DataFrame) -> DataFrame:
     """
     columns = ["symbol", "price", "valid_from", "valid_to", "last_seen", "quotes"]
     at_edge = F.col("first_in_block") | F.col("valid_to").isNull()
-    edges = runs.where(at_edge).withColumn("ts", F.col("valid_from"))
+    edges = deal(runs.where(at_edge).withColumn("ts", F.col("valid_from")), "symbol")
     before = F.lag("price").over(Window.partitionBy("symbol").orderBy("ts"))
     marked = edges.withColumn("starts", ~F.col("first_in_block") | ~F.col("price").eqNullSafe(before))
     joined = _numbered(marked, F.col("starts"), "symbol").groupBy("symbol", "run").agg(

@@ -6,7 +6,10 @@ import math
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from quotestream import schemas
+from quotestream.functions import dealing
 from quotestream.streaming import price_periods
 
 START = dt.datetime(2026, 5, 4, 1)
@@ -77,3 +80,14 @@ def test_no_records_give_an_empty_history(spark, tmp_path):
     schema = "key string, value string, ts timestamp, partition int, offset bigint"
     price_periods.add_batch(spark.createDataFrame([], schema), 0, str(tmp_path / "out"))
     assert price_periods.periods(spark, str(tmp_path / "out")).collect() == []
+
+
+def test_runs_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(dealing, "ROWS", 100)
+    quotes = spark.range(2000).select(
+        F.concat(F.lit("S"), F.col("id") % 50).alias("symbol"), F.timestamp_seconds(F.col("id")).alias("ts"),
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.col("id").cast("double").alias("price"),
+        F.floor(F.col("id") / 5000).alias("stretch"))
+    runs = price_periods.price_runs(quotes)
+    tasks = [r["count"] for r in runs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 2000 and max(tasks) <= 500
