@@ -5,6 +5,8 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
+
 from quotestream.llm import phrases
 
 
@@ -50,9 +52,10 @@ def made_up_rows(seed, rows):
 def test_counts_scores_and_order(spark, monkeypatch):
     rows = made_up_rows(1, 400) + [(None, "en"), ("", None), (" .,", "en"), ("the of " * 3000, "fr"), ("a", "xx")] * 2
     docs = spark.createDataFrame([(*r, i, 1) for i, r in enumerate(rows)], "text string, lang string, phrase long, n int")
-    for slice_bytes, share in ((4 << 20, 1 / 16384), (3000, 1 / 50)):
+    for slice_bytes, share, held in ((4 << 20, 1 / 16384, 1 << 24), (3000, 1 / 50, 1 << 24), (3000, 1 / 50, 2000)):
         monkeypatch.setattr(phrases, "SLICE_BYTES", slice_bytes)
         monkeypatch.setattr(phrases, "WIDE_SHARE", share)
+        monkeypatch.setattr(phrases, "HELD_BYTES", held)
         got = phrases.collocations(docs.repartition(3), least=8, top=60)
         expected = plain(rows, 8, 60)
         assert len(expected) > 100
@@ -63,3 +66,16 @@ def test_nothing_to_find(spark):
     docs = spark.createDataFrame([(None, None), ("one two", "en")], "text string, lang string")
     assert phrases.collocations(docs).collect() == []
     assert phrases.collocations(docs.limit(0)).collect() == []
+
+
+def test_suffixes_are_sent_once_in_small_blocks():
+    rng = random.Random(2)
+    stock = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(300)]
+    found = Counter((rng.randrange(-2 ** 31, 2 ** 31) >> 24 << 24, "en", "".join(f"{w} " for w in rng.choices(stock, k=2)))
+                    for _ in range(20000))
+    rows = [pa.RecordBatch.from_pylist([dict(subtree=t, lang=lang, suffix=s, n=n, dealt_by=1) for (t, lang, s), n in found.items()])] * 3
+    packed = phrases._pack(rows, 7)
+    assert packed["part"].to_pylist() == list(range(7))
+    assert packed.nbytes < sum(b.nbytes for b in rows) / 10
+    got = [(r["subtree"], r["lang"], r["suffix"], r["n"]) for b in phrases._unpack([packed]) for r in b.to_pylist()]
+    assert got == [(*k, 3 * n) for k, n in sorted(found.items())]
