@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import groupby
 
+import numpy as np
 import pyarrow as pa
 
 from quotestream.llm import phrases
@@ -79,3 +80,36 @@ def test_suffixes_are_sent_once_in_small_blocks():
     assert packed.nbytes < sum(b.nbytes for b in rows) / 10
     got = [(r["subtree"], r["lang"], r["suffix"], r["n"]) for b in phrases._unpack([packed]) for r in b.to_pylist()]
     assert got == [(*k, 3 * n) for k, n in sorted(found.items())]
+
+
+def test_suffixes_are_counted_in_one_python_step(spark, monkeypatch):
+    """Each further step would keep another Python process with its own memory for every running task."""
+    texts, none = spark.createDataFrame([], "text string, lang string"), np.zeros(0, np.uint64)
+    plan = phrases._totals(phrases._suffixes(texts, none, none, none, 5, 4), 8, 5)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("InArrow") == 2, "one that cuts the texts, one that counts"
+
+    # Parts far smaller than usual give the same phrases.
+    monkeypatch.setattr(phrases, "PART_WORDS", 100)
+    rows = made_up_rows(3, 300)
+    got = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), least=8, top=60)
+    assert sorted(map(tuple, got.collect())) == sorted(plain(rows, 8, 60))
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    texts = spark.range(0, 4000, 1, 1).selectExpr("repeat('word ', 1000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    with phrases._small_batches(spark):
+        found = [r.size for r in texts.mapInArrow(sizes, "size long").collect()]
+    assert sum(found) >= 4000 * 5000 and max(found) < 1.1 * phrases.BATCH_BYTES
+    assert spark.conf.get(name, None) is None
+    spark.conf.set(name, 1000)
+    try:
+        with phrases._small_batches(spark):
+            assert spark.conf.get(name) == "1000"
+    finally:
+        spark.conf.unset(name)
