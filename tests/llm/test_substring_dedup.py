@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from quotestream.llm import substring_dedup
 
 
@@ -42,3 +44,17 @@ def test_repeated_rows_and_no_rows(spark):
     docs = spark.createDataFrame([(1, text), (1, text), (None, text)], "doc_id long, text string")
     assert [tuple(r) for r in substring_dedup.without_repeats(docs).collect()] == [(1, 25, 0, text)] * 2
     assert substring_dedup.without_repeats(docs.limit(0)).collect() == []
+
+
+def test_few_runs_stand_for_all_windows():
+    rng = np.random.default_rng(5)
+    run, row = rng.integers(1, 1 << 63, 20000).astype(np.uint64), np.repeat(np.arange(40), 500)
+    run[7003:7103] = run[203:303]
+    lowest = substring_dedup.lowest_runs(run, row, 11)
+    assert lowest.mean() < 0.2
+    for k in range(len(run) - 10):
+        if row[k] == row[k + 10]:
+            assert lowest[k + np.argmin(run[k:k + 11])]
+    assert np.array_equal(lowest[213:293], lowest[7013:7093])
+    assert not substring_dedup.lowest_runs(run[495:505], row[495:505], 6).any()
+    assert not substring_dedup.lowest_runs(run[:10], row[:10], 11).any()
