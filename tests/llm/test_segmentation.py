@@ -51,6 +51,22 @@ def test_samples_follow_the_lattice(model_path):
         assert abs(np.exp(logp) - chance[tuple(own.tolist())]) < 1e-9
 
 
+def test_rest_of_a_word_is_drawn_as_all_words_are(model_path):
+    vocabulary = segmentation.load_vocabulary(model_path)
+    words = [" international", "é中🙂", " the", "x" * 90]
+    data = np.frombuffer("".join(words).encode(), np.uint8)
+    bounds = np.cumsum([0, *(len(w.encode()) for w in words)])
+    lattice = segmentation._Lattice(vocabulary, data, bounds)
+    for byte in range(len(data)):
+        shares = np.exp(lattice.chance[lattice.first[byte]:lattice.after[byte]])
+        assert abs(shares.sum() - 1) < 1e-9
+    for k in range(50):
+        keys = np.arange(k, k + 4, dtype=np.uint64) * np.uint64(977)
+        edges, first = segmentation._draw(lattice, bounds[:-1], keys)
+        for i, (a, b) in enumerate(zip(first, first[1:])):
+            assert segmentation._draw_rest(lattice, int(bounds[i]), keys[i:i + 1]) == edges[a:b].tolist()
+
+
 def test_round_trip_and_same_draws_in_any_order(spark, model_path):
     texts = ["Hello world, it is a test.", None, "", " ", "   é ▁ 🙂\n\tx", "a", "x" * 500, "中文字符 " * 40, "the " * 3000]
     docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, sample string")
